@@ -26,11 +26,12 @@ DELETE_KIND = "delete"
 
 def latest_report_versions(sheet: DataFrame) -> DataFrame:
     """One row per report_id: the one entered last; a tie goes to the larger
-    score compared as text (null lowest). Values unchanged."""
+    score compared as text (null lowest); copies still tied are told apart by
+    their values. Values unchanged."""
     rest = [c for c in sheet.columns if c != "report_id"]
     order = F.struct(epoch_micros(sheet, "entered_at").alias("t"), F.col("score").alias("s"))
-    latest = sheet.groupBy("report_id").agg(F.max_by(F.struct(*rest), order).alias("_r"))
-    return latest.select("report_id", *[F.col(f"_r.{c}").alias(c) for c in rest])
+    latest = sheet.groupBy("report_id").agg(F.max(F.struct(order.alias("o"), F.struct(*rest).alias("r"))).alias("_w"))
+    return latest.select("report_id", *[F.col(f"_w.r.{c}").alias(c) for c in rest])
 
 
 def change_kind() -> Column:

@@ -71,18 +71,21 @@ def consolidate(df: DataFrame, keys=DEAL_KEY, score_order: str = "text", merge_l
     link of the deal's reports.
 
     Columns keep their input order, ``sources_all`` last. Ties on score go to
-    the smallest report_id, then the earliest entry. Callers should project
-    the columns they need first: the winning row travels through the shuffle
-    as one struct.
+    the smallest report_id, then the earliest entry; copies still tied after
+    that are told apart by their values, column by column, so the pick never
+    depends on how rows were partitioned. Callers should project the columns
+    they need first: the winning row travels through the shuffle as one
+    struct.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.struct(*rest), winner_order(df, score_order)).alias("_winner")]
+    ranked = F.struct(winner_order(df, score_order).alias("o"), F.struct(*rest).alias("r"))
+    aggs = [F.max(ranked).alias("_winner")]
     with_links = merge_links and "source" in df.columns
     if with_links:
         aggs.append(sources_all().alias("sources_all"))
     grouped = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_winner.{c}").alias(c) for c in df.columns]
+    cols = [F.col(c) if c in keys else F.col(f"_winner.r.{c}").alias(c) for c in df.columns]
     if with_links:
         cols.append(F.col("sources_all"))
     return grouped.select(*cols)
