@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealflow.functions.text import NUMBER_RE, col_of, strip_ws
+from dealflow.functions.text import NUMBER_RE, ref, strip_ws_sql
 
 # Veltkamp's splitting constant for doubles: 2**27 + 1.
-_SPLITTER = 134217729.0
+_SPLITTER = "134217729.0D"
 
 
-def parse_number(c: Column | str) -> Column:
+def parse_number_sql(x: str) -> str:
+    s = strip_ws_sql(x)
+    return f"CASE WHEN {s} RLIKE r'{NUMBER_RE}' THEN try_cast({s} AS DOUBLE) END"
+
+
+def parse_number(c: str) -> Column:
     """The number written in a cell, or null.
 
     Accepts optional outer white space, an optional sign, digits with an
@@ -19,32 +24,32 @@ def parse_number(c: Column | str) -> Column:
     ``NaN``, ``inf``, ``7f`` and blanks are null: a bare ``try_cast`` would
     accept the first three.
     """
-    s = strip_ws(col_of(c))
-    return F.when(s.rlike(NUMBER_RE), s.try_cast("double"))
+    return F.expr(parse_number_sql(ref(c)))
+
+
+def round_tenths_sql(x: str) -> str:
+    """SQL of ``round_tenths`` over the double expression ``x``."""
+    v = f"CAST({x} AS DOUBLE)"
+    p = f"({v} * 10.0D)"
+    big = f"({_SPLITTER} * {v})"
+    hi = f"({big} - ({big} - {v}))"
+    lo = f"({v} - {hi})"
+    err = f"(({hi} * 10.0D - {p}) + {lo} * 10.0D)"
+    fl = f"CAST(floor({p}) AS DOUBLE)"
+    half = f"(({p} - {fl}) = 0.5D)"
+    tenths = (f"CASE WHEN {half} AND {err} > 0 THEN {fl} + 1.0D "
+              f"WHEN {half} AND {err} < 0 THEN {fl} ELSE rint({p}) END")
+    return f"CASE WHEN isnan({v}) OR abs({v}) >= 1e300D THEN {v} ELSE ({tenths}) / 10.0D END"
 
 
-def round_tenths(c: Column | str) -> Column:
-    """Round a double to one decimal exactly as Python's ``round(x, 1)``: the
-    decision uses the double's exact binary value, and only exact halves go to
-    the even neighbour.
+def round_tenths(c: str) -> Column:
+    """Round a double column to one decimal exactly as Python's ``round(x, 1)``:
+    the decision uses the double's exact binary value, and only exact halves
+    go to the even neighbour.
 
     ``x * 10`` is rounded in floating point, so it can land on a half that the
     exact product is not on (32.15 is stored just below 32.15). The exact
     product is ``p + e`` where ``e`` is recovered with Dekker's error-free
     multiplication; ``e`` breaks the tie whenever ``p`` is a half.
     """
-    x = col_of(c).cast("double")
-    p = x * F.lit(10.0)
-    big = F.lit(_SPLITTER) * x
-    x_hi = big - (big - x)
-    x_lo = x - x_hi
-    err = (x_hi * F.lit(10.0) - p) + x_lo * F.lit(10.0)
-    floor_p = F.floor(p).cast("double")
-    is_half = (p - floor_p) == F.lit(0.5)
-    tenths = (
-        F.when(is_half & (err > 0), floor_p + F.lit(1.0))
-        .when(is_half & (err < 0), floor_p)
-        .otherwise(F.rint(p))
-    )
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(1e300))
-    return F.when(finite, tenths / F.lit(10.0)).otherwise(x)
+    return F.expr(round_tenths_sql(ref(c)))

@@ -1,5 +1,12 @@
-"""Column expressions for report text. All are Spark built-ins, so they run
-inside whole-stage code generation with no Python on the executors."""
+"""Column expressions for report text.
+
+Every function has two forms: ``*_sql(x)`` returns Spark SQL text over the SQL
+expression ``x``, and the plain form returns a Column for a column name.
+Operators that touch dozens of columns assemble the SQL text and hand the
+whole projection to ``selectExpr`` in one call, which keeps plan building
+cheap; all expressions are Spark built-ins and run inside whole-stage code
+generation.
+"""
 
 from __future__ import annotations
 
@@ -20,86 +27,136 @@ ZERO_WIDTH_SPACE = "\u200b"
 
 # A split point before every cased letter that follows a character that is not
 # a cased letter: the start of each word for title casing.
-_WORD_START = r"(?<=\P{LC})(?=\p{LC})"
+WORD_START_RE = r"(?<=\P{LC})(?=\p{LC})"
 # A whole cell that is a decimal number, with no surrounding white space.
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def col_of(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for any text (non-ASCII as \\u escapes)."""
+    out = []
+    for ch in text:
+        if ch == "'" or ch == "\\" or not (" " <= ch <= "~"):
+            out.append(f"\\u{ord(ch):04x}" if ord(ch) < 0x10000 else ch)
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def ref(name: str) -> str:
+    """SQL reference to a column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_WS = sql_string(WHITESPACE)
+_SENTINELS = "(" + ", ".join(sql_string(s) for s in SENTINELS) + ")"
+
+
+def strip_ws_sql(x: str) -> str:
+    return f"btrim({x}, {_WS})"
+
+
+def clean_sql(x: str) -> str:
+    return strip_ws_sql(f"coalesce({x}, '')")
+
+
+def is_all_lower_sql(x: str) -> str:
+    return f"(lower({x}) = {x} AND upper({x}) != {x})"
+
+
+def title_case_sql(x: str) -> str:
+    return (f"array_join(transform(split({x}, r'{WORD_START_RE}'), "
+            f"w -> concat(upper(substring(w, 1, 1)), substring(w, 2))), '')")
+
+
+def title_case_if_lower_sql(x: str) -> str:
+    return f"CASE WHEN {is_all_lower_sql(x)} THEN {title_case_sql(x)} ELSE {x} END"
+
 
+def blank_sentinel_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL OR {x} IN {_SENTINELS} THEN '' ELSE {x} END"
 
-def strip_ws(c: Column | str) -> Column:
+
+def blank_flag_sql(x: str) -> str:
+    zero = f"({x} RLIKE r'{NUMBER_RE}' AND try_cast({x} AS DOUBLE) = 0.0)"
+    return (f"CASE WHEN {x} IS NULL OR {x} IN {_SENTINELS} OR {zero} OR lower({x}) = 'false' "
+            f"THEN '' ELSE {x} END")
+
+
+def is_set_sql(x: str) -> str:
+    return f"coalesce({strip_ws_sql(x)} != '', false)"
+
+
+def guard_currency_sql(x: str) -> str:
+    return f"replace({x}, '$', {sql_string('$' + ZERO_WIDTH_SPACE)})"
+
+
+def strip_zero_width_sql(x: str) -> str:
+    return f"replace({x}, {sql_string(ZERO_WIDTH_SPACE)}, '')"
+
+
+def truncate_sql(x: str, n: int = 300) -> str:
+    return f"CASE WHEN char_length({x}) > {int(n)} THEN concat(substring({x}, 1, {int(n)}), '...') ELSE {x} END"
+
+
+def first_token_sql(x: str, sep: str = ";") -> str:
+    return f"substring_index({x}, {sql_string(sep)}, 1)"
+
+
+def strip_ws(c: str) -> Column:
     """Remove leading and trailing Unicode white space (``btrim`` over the
     explicit set; ``trim`` would only remove ASCII spaces)."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+    return F.expr(strip_ws_sql(ref(c)))
 
 
-def clean(c: Column | str) -> Column:
+def clean(c: str) -> Column:
     """Null becomes "", then outer white space is stripped."""
-    return strip_ws(F.coalesce(col_of(c), F.lit("")))
-
-
-def is_all_lower(c: Column | str) -> Column:
-    """True when the text has a lower-case letter and no upper-case letter."""
-    c = col_of(c)
-    return (F.lower(c) == c) & (F.upper(c) != c)
+    return F.expr(clean_sql(ref(c)))
 
 
-def title_case(c: Column | str) -> Column:
+def title_case(c: str) -> Column:
     """Upper-case every cased letter that does not follow a cased letter."""
-    words = F.split(col_of(c), _WORD_START)
-    return F.array_join(
-        F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30))),
-        "",
-    )
+    return F.expr(title_case_sql(ref(c)))
 
 
-def title_case_if_lower(c: Column | str) -> Column:
-    """Title-case a name only when it was typed entirely in lower case."""
-    c = col_of(c)
-    return F.when(is_all_lower(c), title_case(c)).otherwise(c)
+def title_case_if_lower(c: str) -> Column:
+    """Title-case a name only when it has a lower-case letter and no
+    upper-case letter."""
+    return F.expr(title_case_if_lower_sql(ref(c)))
 
 
-def blank_sentinel(c: Column | str) -> Column:
+def blank_sentinel(c: str) -> Column:
     """Null and the exact placeholder cells ``nan``, ``0``, ``0.0``, ``None`` and
     ``False`` become ""; matching is whole-cell and case-sensitive."""
-    c = col_of(c)
-    return F.when(c.isNull() | c.isin(SENTINELS), F.lit("")).otherwise(c)
+    return F.expr(blank_sentinel_sql(ref(c)))
 
 
-def blank_flag(c: Column | str) -> Column:
+def blank_flag(c: str) -> Column:
     """As blank_sentinel, and also any whole-cell number equal to zero and
     ``false`` in any case; used for scores and modality flags."""
-    c = col_of(c)
-    zero_number = c.rlike(NUMBER_RE) & (c.try_cast("double") == F.lit(0.0))
-    return (
-        F.when(c.isNull() | c.isin(SENTINELS) | zero_number | (F.lower(c) == "false"), F.lit(""))
-        .otherwise(c)
-    )
+    return F.expr(blank_flag_sql(ref(c)))
 
 
-def is_set(c: Column | str) -> Column:
+def is_set(c: str) -> Column:
     """A flag is set when it is non-empty after stripping outer white space."""
-    return F.coalesce(strip_ws(col_of(c)) != "", F.lit(False))
+    return F.expr(is_set_sql(ref(c)))
 
 
-def guard_currency(c: Column | str) -> Column:
+def guard_currency(c: str) -> Column:
     """Insert a zero-width space after every dollar sign."""
-    return F.replace(col_of(c), F.lit("$"), F.lit("$" + ZERO_WIDTH_SPACE))
+    return F.expr(guard_currency_sql(ref(c)))
 
 
-def strip_zero_width(c: Column | str) -> Column:
+def strip_zero_width(c: str) -> Column:
     """Remove every zero-width space."""
-    return F.replace(col_of(c), F.lit(ZERO_WIDTH_SPACE), F.lit(""))
+    return F.expr(strip_zero_width_sql(ref(c)))
 
 
-def truncate(c: Column | str, n: int = 300) -> Column:
+def truncate(c: str, n: int = 300) -> Column:
     """Text longer than ``n`` characters becomes its first ``n`` and ``...``."""
-    c = col_of(c)
-    return F.when(F.char_length(c) > n, F.concat(F.substring(c, 1, n), F.lit("..."))).otherwise(c)
+    return F.expr(truncate_sql(ref(c), n))
 
 
-def first_token(c: Column | str, sep: str = ";") -> Column:
+def first_token(c: str, sep: str = ";") -> Column:
     """Text before the first separator, untrimmed; the whole value without one."""
-    return F.substring_index(col_of(c), sep, 1)
+    return F.expr(first_token_sql(ref(c), sep))

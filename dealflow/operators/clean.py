@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dealflow.functions import (
-    blank_flag,
-    blank_sentinel,
-    clean,
-    first_token as first_token_expr,
-    guard_currency as guard_expr,
-    parse_deal_ts,
-    parse_number,
-    strip_zero_width as strip_zw_expr,
-    title_case_if_lower,
-    truncate,
+    blank_flag_sql,
+    blank_sentinel_sql,
+    clean_sql,
+    first_token_sql,
+    guard_currency_sql,
+    parse_deal_ts_sql,
+    parse_number_sql,
+    ref,
+    strip_zero_width_sql,
+    title_case_if_lower_sql,
+    truncate_sql,
     wrap_lines,
 )
 from dealflow.schema import (
@@ -66,7 +67,7 @@ def rename_columns(df: DataFrame) -> DataFrame:
         if dst in seen:
             raise ValueError(f"columns {seen[dst]!r} and {src!r} both map to {dst!r}")
         seen[dst] = src
-    return df.select(*[F.col(f"`{s}`").alias(t) for s, t in zip(df.columns, targets)])
+    return df.selectExpr(*[f"{ref(s)} AS {ref(t)}" for s, t in zip(df.columns, targets)])
 
 
 def parse_dates(df: DataFrame, col: str = "date_raw") -> DataFrame:
@@ -76,25 +77,30 @@ def parse_dates(df: DataFrame, col: str = "date_raw") -> DataFrame:
     for c in df.columns:
         if c in ("deal_ts", "deal_date"):
             continue
-        out.append(F.col(c))
+        out.append(ref(c))
         if c == col:
-            ts = parse_deal_ts(c)
-            out.append(ts.alias("deal_ts"))
-            out.append(ts.cast("date").alias("deal_date"))
-    return df.select(*out)
+            ts = parse_deal_ts_sql(ref(c))
+            out.append(f"{ts} AS deal_ts")
+            out.append(f"CAST({ts} AS DATE) AS deal_date")
+    return df.selectExpr(*out)
 
 
 def clean_text(df: DataFrame, cols=TEXT_COLS) -> DataFrame:
     """Null becomes "" and outer Unicode white space is stripped, in the text
     columns that exist."""
-    present = set(cols)
-    return df.select(*[clean(c).alias(c) if c in present else F.col(c) for c in df.columns])
+    return _map_columns(df, cols, clean_sql)
 
 
 def title_case_names(df: DataFrame, cols=PARTNER_COLS) -> DataFrame:
     """Title-case partner names typed entirely in lower case."""
+    return _map_columns(df, cols, title_case_if_lower_sql)
+
+
+def _map_columns(df: DataFrame, cols, sql) -> DataFrame:
+    """Apply the SQL builder ``sql`` to the listed columns that exist, keeping
+    the others and the column order, in one projection."""
     present = set(cols)
-    return df.select(*[title_case_if_lower(c).alias(c) if c in present else F.col(c) for c in df.columns])
+    return df.selectExpr(*[f"{sql(ref(c))} AS {ref(c)}" if c in present else ref(c) for c in df.columns])
 
 
 def _string_cols(df: DataFrame) -> list[str]:
@@ -110,25 +116,23 @@ def blank_sentinels(df: DataFrame, exclude=("date_raw",), flags=()) -> DataFrame
     out = []
     for c in df.columns:
         if c in flag_set and c in strings:
-            out.append(blank_flag(c).alias(c))
+            out.append(f"{blank_flag_sql(ref(c))} AS {ref(c)}")
         elif c in strings:
-            out.append(blank_sentinel(c).alias(c))
+            out.append(f"{blank_sentinel_sql(ref(c))} AS {ref(c)}")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            out.append(ref(c))
+    return df.selectExpr(*out)
 
 
 def guard_currency(df: DataFrame, cols=TEXT_COLS) -> DataFrame:
     """Put a zero-width space after every ``$`` of the text columns."""
-    present = set(cols)
-    return df.select(*[guard_expr(c).alias(c) if c in present else F.col(c) for c in df.columns])
+    return _map_columns(df, cols, guard_currency_sql)
 
 
 def strip_zero_width(df: DataFrame, cols=None) -> DataFrame:
     """Remove every zero-width space from the given (default: all) string
     columns."""
-    targets = set(cols) if cols is not None else set(_string_cols(df))
-    return df.select(*[strip_zw_expr(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+    return _map_columns(df, cols if cols is not None else _string_cols(df), strip_zero_width_sql)
 
 
 def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",)) -> DataFrame:
@@ -148,39 +152,39 @@ def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",)) ->
     out = []
     for c in df.columns:
         if c in text:
-            e = clean(c)
+            e = clean_sql(ref(c))
             if guard:
-                e = guard_expr(e)
+                e = guard_currency_sql(e)
             if c in PARTNER_COLS:
-                e = title_case_if_lower(e)
-            out.append(blank_sentinel(e).alias(c))
+                e = title_case_if_lower_sql(e)
+            out.append(f"{blank_sentinel_sql(e)} AS {ref(c)}")
         elif c in flags and c in strings:
-            out.append(blank_flag(c).alias(c))
+            out.append(f"{blank_flag_sql(ref(c))} AS {ref(c)}")
         elif c in strings:
-            out.append(blank_sentinel(c).alias(c))
+            out.append(f"{blank_sentinel_sql(ref(c))} AS {ref(c)}")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            out.append(ref(c))
+    return df.selectExpr(*out)
 
 
 def parse_score(df: DataFrame, col: str = "score", out: str = "score_value") -> DataFrame:
     """Add the numeric value of the score text, null unless it is a plain
     decimal number."""
-    return df.withColumn(out, parse_number(col))
+    return df.withColumn(out, F.expr(parse_number_sql(ref(col))))
 
 
 def first_token(df: DataFrame, col: str = "diseases", out: str = "first_disease", sep: str = ";") -> DataFrame:
     """Add the first item of a delimited list, untrimmed."""
-    return df.withColumn(out, first_token_expr(col, sep))
+    return df.withColumn(out, F.expr(first_token_sql(ref(col), sep)))
 
 
 def truncate_text(df: DataFrame, col: str = "summary", out: str = "summary_short", n: int = 300) -> DataFrame:
     """Add the text cut to ``n`` characters plus ``...`` when longer."""
-    return df.withColumn(out, truncate(col, n))
+    return df.withColumn(out, F.expr(truncate_sql(ref(col), n)))
 
 
 def wrap_text(df: DataFrame, col: str = "summary", out: str = "hover_summary", width: int = 50,
               n: int = 300, sep: str = "<br>") -> DataFrame:
     """Add the text, cut as in ``truncate_text``, wrapped greedily into lines of
     at most ``width`` characters joined with ``sep``."""
-    return df.withColumn(out, wrap_lines(truncate(col, n), width, sep))
+    return df.withColumn(out, wrap_lines(F.expr(truncate_sql(ref(col), n)), width, sep))

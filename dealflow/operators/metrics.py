@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions import first_token, is_set, parse_number, round_tenths
+from dealflow.functions import first_token, is_set_sql, parse_number, ref, round_tenths, round_tenths_sql
 from dealflow.schema import MODALITIES, modality_column
 
 _NA = "N/A"
@@ -59,7 +59,7 @@ def headline_metrics(df: DataFrame, by=()) -> DataFrame:
         _pick_mode("partner_a", "n", by_org).alias("most_active"),
         _pick_mode("diseases", "n", by_area).alias("area"),
     )
-    avg = F.when(F.col("score_n") > 0, round_tenths(F.col("score_sum") / F.col("score_n")))
+    avg = F.when(F.col("score_n") > 0, F.expr(round_tenths_sql("score_sum / score_n")))
     return metrics.select(
         *by,
         F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches"),
@@ -160,9 +160,9 @@ def modality_deal_counts(reports: DataFrame, keys=("partner_a", "partner_b", "de
     pairs are de-duplicated and counted with combining aggregations.
     """
     keys = list(keys)
-    tagged = reports.select(*keys, F.explode(F.array(*[
-        F.when(is_set(modality_column(m)), F.lit(i)) for i, m in enumerate(MODALITIES)
-    ])).alias("m")).where(F.col("m").isNotNull())
+    flags = ", ".join(f"CASE WHEN {is_set_sql(ref(modality_column(m)))} THEN {i} END"
+                      for i, m in enumerate(MODALITIES))
+    tagged = reports.select(*keys, F.explode(F.expr(f"array({flags})")).alias("m")).where(F.col("m").isNotNull())
     per_key = tagged.distinct().groupBy("m").agg(F.count(F.lit(1)).alias("deals"))
     labels = reports.sparkSession.createDataFrame(
         list(enumerate(MODALITIES)), "m int, modality string")

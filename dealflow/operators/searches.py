@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions import is_set, parse_number, strip_ws
+from dealflow.functions import is_set_sql, parse_number, ref, sql_string, strip_ws_sql
 from dealflow.operators.consolidate import _tiebreak, sources_all
 from dealflow.operators.filters import valid_pattern
 from dealflow.operators.metrics import date_bounds, headline_metrics, month_of
@@ -31,30 +31,29 @@ BROADCAST_SETTINGS_ROWS = 100_000
 def modality_mask(df: DataFrame) -> Column:
     """Bit ``i`` set when the report's flag for the i-th master modality is set
     (non-empty after stripping)."""
-    bits = [F.when(is_set(modality_column(m)), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+    bits = [f"CASE WHEN {is_set_sql(ref(modality_column(m)))} THEN {1 << i}L ELSE 0L END"
             for i, m in enumerate(MODALITIES) if modality_column(m) in df.columns]
-    return reduce(lambda a, b: a.bitwiseOR(b), bits) if bits else F.lit(0).cast("bigint")
-
-
-def search_mask(labels: Column) -> Column:
-    """Bits of the listed labels that are master-list modalities (outer white
-    space removed, case-sensitive); unknown labels add nothing."""
-    master = F.array(*[F.lit(m) for m in MODALITIES])
-    return F.aggregate(
-        F.coalesce(labels, F.array().cast("array<string>")),
-        F.lit(0).cast("bigint"),
-        lambda acc, x: acc.bitwiseOR(
-            F.when(F.array_position(master, strip_ws(x)) > 0,
-                   F.pow(F.lit(2.0), F.array_position(master, strip_ws(x)) - 1).cast("bigint"))
-            .otherwise(F.lit(0).cast("bigint"))),
-    )
+    return F.expr(" | ".join(bits)) if bits else F.lit(0).cast("bigint")
+
+
+_MASTER_SQL = "array(" + ", ".join(sql_string(m) for m in MODALITIES) + ")"
+
+
+def search_mask(labels: str) -> Column:
+    """Bits of the listed labels (SQL expression ``labels``) that are
+    master-list modalities, outer white space removed, case-sensitive;
+    unknown labels add nothing."""
+    pos = f"array_position({_MASTER_SQL}, {strip_ws_sql('x')})"
+    return F.expr(
+        f"aggregate(coalesce({labels}, array()), 0L, "
+        f"(acc, x) -> acc | CASE WHEN {pos} > 0 THEN shiftleft(1L, CAST({pos} - 1 AS INT)) ELSE 0L END)")
 
 
-def unknown_modalities(labels: Column) -> Column:
+def unknown_modalities(labels: str) -> Column:
     """Listed labels, stripped, that are not master-list labels, in order."""
-    master = F.array(*[F.lit(m) for m in MODALITIES])
-    stripped = F.transform(F.coalesce(labels, F.array().cast("array<string>")), lambda x: strip_ws(x))
-    return F.filter(stripped, lambda x: ~F.coalesce(F.array_contains(master, x), F.lit(False)))
+    return F.expr(
+        f"filter(transform(coalesce({labels}, array()), x -> {strip_ws_sql('x')}), "
+        f"x -> NOT array_contains({_MASTER_SQL}, x))")
 
 
 def saved_search_validation(searches: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def saved_search_validation(searches: DataFrame) -> DataFrame:
     return searches.select(
         "search_id",
         pattern_ok.alias("pattern_valid"),
-        unknown_modalities(F.col("modalities")).alias("unknown_modalities"),
+        unknown_modalities("modalities").alias("unknown_modalities"),
         reversed_range.alias("reversed_range"),
     )
 
@@ -92,7 +91,7 @@ def _resolved_searches(reports: DataFrame, searches: DataFrame) -> DataFrame:
         F.coalesce(F.col("start_date"), lo).alias("lo"),
         F.coalesce(F.col("end_date"), hi).alias("hi"),
         (F.size(F.coalesce(F.col("modalities"), F.array().cast("array<string>"))) > 0).alias("has_mods"),
-        search_mask(F.col("modalities")).alias("mask"),
+        search_mask("modalities").alias("mask"),
         F.when(has_pattern, F.concat(F.lit("(?U)"), F.lower(p))).alias("regex"),
         F.when(has_pattern, valid_pattern(p)).otherwise(F.lit(True)).alias("pattern_ok"),
         F.col("consolidate"),

@@ -127,7 +127,7 @@ def test_metrics(reports):
 def test_single_columns(spark):
     def one(values, expr, kind="string"):
         df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
-        return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+        return [r[0] for r in df.select(expr("v")).collect()]
 
     assert one(["\t a b \n", "\xa0x\u3000", "\x1cy\x1f", None], fn.clean) == ["a b", "x", "y", ""]
     assert one(["3m", "o'neil", "j&j", "émile", "bioNova", "ACME", "123"], fn.title_case_if_lower) == [
@@ -135,7 +135,7 @@ def test_single_columns(spark):
     assert one(["nan", "0", "0.0", "None", "False", "10", "No", "NaT", " 0", None], fn.blank_sentinel) == [
         "", "", "", "", "", "10", "No", "NaT", " 0", ""]
     assert one(["0.00", "FALSE", "false", "-0", "1.0", "x"], fn.blank_flag) == ["", "", "", "", "1.0", "x"]
-    assert one(["$5"], lambda c: fn.strip_zero_width(fn.guard_currency(c))) == ["$5"]
+    assert one(["$5"], lambda c: F.expr(fn.strip_zero_width_sql(fn.guard_currency_sql(c)))) == ["$5"]
     assert one(["$5"], fn.guard_currency) == ["$\u200b5"]
     assert one(["85.0", "1e2", " 85", "", "high", "7f", "NaN", "inf", "N/A"], fn.parse_number) == [
         85.0, 100.0, 85.0, None, None, None, None, None, None]
