@@ -186,8 +186,11 @@ def organization_activity(deals: DataFrame) -> DataFrame:
     )
 
 
-def approx_organization_count(deals: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct non-blank lead organisations
-    (HyperLogLog++; ``rsd`` 0.5% keeps the estimate well inside 2%)."""
+def approx_organization_count(deals: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct non-blank lead organisations with a
+    HyperLogLog++ sketch: each task ships one fixed-size sketch instead of its
+    distinct names. ``rsd`` 1% (2**14 registers) puts 2% at two standard
+    errors for large counts; small counts fall in the sketch's linear-counting
+    range, where the estimate is nearly exact."""
     names = F.when(F.col("partner_a") != "", F.col("partner_a"))
     return deals.agg(F.approx_count_distinct(names, rsd).cast("double").alias("organizations"))
