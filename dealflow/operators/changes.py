@@ -60,6 +60,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("report_id", "c.kind", "c.changed_at", "c.change_id", "c.row")
 
 
+# A change set at most this many reports is broadcast to every task.
+BROADCAST_CHANGES_ROWS = 2_000_000
+
+
 def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge per-report latest changes into a current sheet.
 
@@ -67,24 +71,53 @@ def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     change (nulls kept) and everything else from the base row (null for a
     new report); a new report's entry time is the change time. Reports without
     a change stay as they are, with a null ``changed_at``.
+
+    When the change set is small (its row count is checked) it is broadcast:
+    the sheet is streamed once through a left join without being shuffled, and
+    only the report_id column of the sheet is shuffled to find new reports.
+    Larger change sets use one shuffled full outer join.
     """
+    cols = _merged_columns(base)
+    if latest.count() <= BROADCAST_CHANGES_ROWS:
+        c = F.broadcast(latest).alias("c")
+        b = base.alias("b")
+        existing = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "left")
+        ids = base.select(F.col("report_id").alias("base_id"))
+        fresh = latest.join(ids, latest["report_id"] == ids["base_id"], "left_anti").alias("c")
+        fresh = fresh.select(*[F.lit(None).cast(t).alias(f"b_{n}") for n, t in base.dtypes], "c.*")
+        fresh_cols = _merged_columns(base, prefix="b_")
+        keep = F.col("c.kind").isNull() | (F.col("c.kind") == "upsert")
+        return existing.where(keep).select(*cols).unionByName(
+            fresh.where(F.col("kind") == "upsert").select(*fresh_cols))
     b = base.alias("b")
     c = latest.alias("c")
     joined = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "full_outer")
-    upsert = F.col("c.kind") == "upsert"
-    cols = [F.coalesce(F.col("b.report_id"), F.col("c.report_id")).alias("report_id")]
+    keep = F.col("c.kind").isNull() | (F.col("c.kind") == "upsert")
+    return joined.where(keep).select(*cols)
+
+
+def _merged_columns(base: DataFrame, prefix: str | None = None) -> list[Column]:
+    """Output columns of a merge of base columns (``b.x``, or ``<prefix>x``)
+    with a change (``c.*`` or unqualified change columns)."""
+    def bcol(name):
+        return F.col(f"{prefix}{name}") if prefix else F.col(f"b.{name}")
+
+    def ccol(name):
+        return F.col(name) if prefix else F.col(f"c.{name}")
+
+    upsert = ccol("kind") == "upsert"
+    cols = [F.coalesce(bcol("report_id"), ccol("report_id")).alias("report_id")]
     for name in base.columns:
         if name == "report_id":
             continue
         if name in CHANGE_FIELDS:
-            cols.append(F.when(upsert, F.col(f"c.row.{name}")).otherwise(F.col(f"b.{name}")).alias(name))
+            cols.append(F.when(upsert, ccol("row")[name]).otherwise(bcol(name)).alias(name))
         elif name == "entered_at":
-            cols.append(F.coalesce(F.col("b.entered_at"), F.col("c.changed_at")).alias(name))
+            cols.append(F.coalesce(bcol("entered_at"), ccol("changed_at")).alias(name))
         else:
-            cols.append(F.col(f"b.{name}").alias(name))
-    cols.append(F.col("c.changed_at").alias("changed_at"))
-    keep = F.col("c.kind").isNull() | upsert
-    return joined.where(keep).select(*cols)
+            cols.append(bcol(name).alias(name))
+    cols.append(ccol("changed_at").alias("changed_at"))
+    return cols
 
 
 def apply_report_changes(sheet: DataFrame, changes: DataFrame) -> DataFrame:

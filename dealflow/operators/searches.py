@@ -81,9 +81,10 @@ def _maybe_broadcast(df: DataFrame, rows_bound_source: DataFrame) -> DataFrame:
 def _resolved_searches(reports: DataFrame, searches: DataFrame) -> DataFrame:
     """Search settings with open date bounds filled from the data's bounds and
     the pattern and modality selection in evaluable form."""
-    bounds = date_bounds(reports)
-    lo = bounds.select("min_date").scalar()
-    hi = bounds.select("max_date").scalar()
+    # One scalar subquery for both bounds: a single pass over the dates.
+    bounds = date_bounds(reports).select(F.struct("min_date", "max_date")).scalar()
+    lo = bounds.getField("min_date")
+    hi = bounds.getField("max_date")
     p = F.col("pattern")
     has_pattern = p.isNotNull() & (p != "")
     return searches.select(
@@ -124,23 +125,30 @@ def saved_search_results(reports: DataFrame, searches: DataFrame) -> DataFrame:
     hits = rows.join(months, "month").where(passes).select(
         "search_id", "consolidate", "numeric", *keep)
 
-    plain = hits.where(~F.col("consolidate")).select(
-        "search_id", "report_id", *DEAL_KEY, "score", "diseases", F.lit(None).cast("string").alias("sources_all"))
-
-    merged_in = hits.where(F.col("consolidate"))
+    # One aggregation serves both kinds of search. A consolidating search
+    # groups by deal and keeps its winner; any other search groups by the
+    # row's own identity, counts repeats and restores them afterwards.
+    identity = F.when(~F.col("consolidate"), F.struct("report_id", "entered_at", "score", "diseases"))
     sv = parse_number("score")
     order = F.struct(
         F.when(F.col("numeric"), F.lit("")).otherwise(F.coalesce(F.col("score"), F.lit(""))).alias("s"),
         F.when(F.col("numeric"), sv.isNotNull()).otherwise(F.lit(False)).alias("has"),
         F.when(F.col("numeric"), sv).alias("v"),
-        *_tiebreak(merged_in),
+        *_tiebreak(hits),
+    )
+    grouped = hits.groupBy("search_id", *DEAL_KEY, identity.alias("identity")).agg(
+        F.max(F.struct(order.alias("o"), F.struct("report_id", "score", "diseases").alias("r"))).alias("w"),
+        sources_all().alias("links"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    merged = merged_in.groupBy("search_id", *DEAL_KEY).agg(
-        F.max_by(F.struct("report_id", "score", "diseases"), order).alias("w"),
-        sources_all().alias("sources_all"),
-    ).select("search_id", F.col("w.report_id").alias("report_id"), *DEAL_KEY,
-             F.col("w.score").alias("score"), F.col("w.diseases").alias("diseases"), "sources_all")
-    return plain.unionByName(merged)
+    merged = F.col("identity").isNull()
+    return grouped.select(
+        "search_id", F.col("w.r.report_id").alias("report_id"), *DEAL_KEY,
+        F.col("w.r.score").alias("score"), F.col("w.r.diseases").alias("diseases"),
+        F.when(merged, F.col("links")).alias("sources_all"),
+        F.explode(F.array_repeat(F.lit(True), F.when(merged, F.lit(1)).otherwise(F.col("copies")).cast("int")))
+        .alias("_copy"),
+    ).drop("_copy")
 
 
 def saved_search_deals(reports: DataFrame, searches: DataFrame) -> DataFrame:

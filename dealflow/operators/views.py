@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions import strip_ws, truncate, wrap_lines
 from dealflow.schema import DEAL_KEY, DISPLAY_COLS, HIDDEN_COLS, LINK_SEP, PREVIEW_COLS
+from dealflow.session import ensure_checkpoint_dir
 
 # Newest first with undated rows last, then the smallest report_id, then the
 # earliest entry.
@@ -36,16 +37,19 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     """Number every row of ``df`` from 1 in ``order`` without a single-task
     window.
 
-    The rows are range-partitioned and sorted on ``order``; each task numbers
-    its own rows, a tiny aggregation counts rows per task, and the running
-    offsets (one row per task) are broadcast back. Both uses of the sorted
-    data share one shuffle, so the numbering is consistent.
+    The rows are range-partitioned and sorted on ``order`` and written once
+    as a reliable checkpoint; each task then numbers its own rows, a tiny
+    aggregation counts rows per task, and the running offsets (one row per
+    task) are broadcast back. Both uses read the same checkpointed rows, so
+    the numbering is consistent and the input is computed only once.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
                  .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_pos", F.monotonically_increasing_id()))
+                 .withColumn("_pos", F.monotonically_increasing_id())
+                 .checkpoint())
     # Within a task, monotonically_increasing_id counts up from task << 33.
     sorted_df = sorted_df.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
