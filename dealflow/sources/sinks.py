@@ -19,18 +19,17 @@ def with_month(reports: DataFrame) -> DataFrame:
     return reports.withColumn("month", month_of())
 
 
-def write_snapshot(reports: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_snapshot(reports: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path`` in full with ``reports`` plus
     ``month``, partitioned by month.
 
-    Rows are spread over ``files_per_month`` hash buckets within each month
-    before writing, so one busy month is written by several tasks instead of
-    one; raise it as months grow (about one bucket per 512 MB). Overwriting in
+    A ``REBALANCE(month)`` hint lets adaptive execution size the write tasks
+    from the data: months are grouped into tasks of the advisory partition
+    size, and a month larger than that is split over several tasks, so
+    neither tiny files nor one task per busy month result. Overwriting in
     full makes a rerun after a failure give the same table.
     """
-    snap = with_month(reports)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in snap.columns if c != "month"]), F.lit(files_per_month))
-    (snap.repartition(F.col("month"), bucket)
+    (with_month(reports).hint("rebalance", "month")
      .write.mode("overwrite").partitionBy("month").parquet(path))
 
 
