@@ -28,12 +28,23 @@ def _as_date(value):
 
 def filter_date_range(df: DataFrame, start=None, end=None, col: str = "deal_date") -> DataFrame:
     """Keep rows whose day lies in ``[start, end]``, both ends inclusive.
-    Undated rows never pass; a reversed range keeps nothing."""
+    Undated rows never pass; a reversed range keeps nothing.
+
+    On a snapshot partitioned by ``month`` the same bounds are also put on
+    the month column, so whole month partitions are skipped when reading.
+    """
     cond = F.col(col).isNotNull()
+    by_month = "month" in df.columns and col == "deal_date"
     if start is not None:
         cond = cond & (F.col(col) >= _as_date(start))
+        if by_month:
+            cond = cond & (F.col("month") >= F.trunc(_as_date(start), "month"))
     if end is not None:
         cond = cond & (F.col(col) <= _as_date(end))
+        if by_month:
+            cond = cond & (F.col("month") <= F.trunc(_as_date(end), "month"))
+    if by_month:
+        cond = cond & F.col("month").isNotNull()
     return df.where(cond)
 
 

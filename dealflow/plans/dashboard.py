@@ -37,8 +37,11 @@ def run_dashboard(spark: SparkSession, reports_raw: DataFrame, out: str, start=N
     per output with its location and row count.
     """
     write_snapshot(prepare_reports(reports_raw), f"{out}/snapshot")
-    reports = read_snapshot(spark, f"{out}/snapshot").drop("month")
-    query_deals_result(reports, start, end, modalities, search, consolidate).write.mode(
+    snapshot = read_snapshot(spark, f"{out}/snapshot")
+    reports = snapshot.drop("month")
+    # The query runs on the snapshot with its month column, so the date range
+    # prunes month partitions; the month is dropped from the result.
+    query_deals_result(snapshot, start, end, modalities, search, consolidate).drop("month").write.mode(
         "overwrite").parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
 
