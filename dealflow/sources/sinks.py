@@ -84,9 +84,11 @@ def export_csv(deals: DataFrame, folder: str, n: int = 15, run_date: _dt.date |
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export read back with every value as text and our column names;
-    an empty field written as "" reads back as ""."""
+    """An export read back with every value as text and our column names.
+    Exports hold no nulls, so the reader's null marker is set to a character
+    that never occurs and an empty field reads back as ""."""
     df = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-          .option("inferSchema", False).option("enforceSchema", False).csv(path))
+          .option("nullValue", "\u0000").option("inferSchema", False).option("enforceSchema", False)
+          .csv(path))
     back = {v: k for k, v in EXPORT_HEADERS.items()}
     return df.select(*[F.col(f"`{c}`").alias(back.get(c, c)) for c in df.columns])
