@@ -70,16 +70,17 @@ def rename_columns(df: DataFrame) -> DataFrame:
     return df.selectExpr(*[f"{ref(s)} AS {ref(t)}" for s, t in zip(df.columns, targets)])
 
 
-def parse_dates(df: DataFrame, col: str = "date_raw") -> DataFrame:
+def parse_dates(df: DataFrame, col: str = "date_raw", fmt: str | None = None) -> DataFrame:
     """Add ``deal_ts`` (timestamp without zone) and ``deal_date`` right after the
-    raw date column; unreadable dates give nulls."""
+    raw date column; unreadable dates give nulls. Dates are ISO unless ``fmt``
+    names another Spark datetime pattern."""
     out = []
     for c in df.columns:
         if c in ("deal_ts", "deal_date"):
             continue
         out.append(ref(c))
         if c == col:
-            ts = parse_deal_ts_sql(ref(c))
+            ts = parse_deal_ts_sql(ref(c), fmt)
             out.append(f"{ts} AS deal_ts")
             out.append(f"CAST({ts} AS DATE) AS deal_date")
     return df.selectExpr(*out)
@@ -135,7 +136,7 @@ def strip_zero_width(df: DataFrame, cols=None) -> DataFrame:
     return _map_columns(df, cols if cols is not None else _string_cols(df), strip_zero_width_sql)
 
 
-def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",)) -> DataFrame:
+def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",), date_format: str | None = None) -> DataFrame:
     """Clean raw sheet rows into the standard report table.
 
     Steps, in order: rename headers; parse the date into ``deal_ts`` and
@@ -145,7 +146,7 @@ def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",)) ->
     modality flags also lose zero numbers and ``false``). Unknown columns pass
     through as text. One output row per input row.
     """
-    df = parse_dates(rename_columns(raw))
+    df = parse_dates(rename_columns(raw), fmt=date_format)
     text = set(TEXT_COLS)
     flags = {"score", *MODALITY_COLUMNS}
     strings = set(_string_cols(df)) - set(keep)

@@ -146,6 +146,12 @@ def test_single_columns(spark):
         dt.date(2024, 1, 5), dt.date(2024, 1, 5), dt.date(2024, 1, 5)] + [None] * 7
 
 
+def test_explicit_date_format(spark):
+    df = spark.createDataFrame([("27/12/2026",), ("2026-12-27",), ("31/02/2026",)], "d string")
+    got = [r[0] for r in df.select(fn.parse_deal_ts("d", "dd/MM/yyyy").cast("date")).collect()]
+    assert got == [dt.date(2026, 12, 27), None, None]
+
+
 def test_wrap(spark):
     texts = ["x" * 120, "x" * 44 + " well-known", "", None]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")

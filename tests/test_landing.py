@@ -135,3 +135,18 @@ def test_sample_landing_folder(spark, sf001):
     ok_records = sum(r["records"] for r in inv if r["status"] == "ok")
     assert loaded.count() == ok_records
     assert loaded.columns[:6] == ["path", "record_no", "report_id", "date_raw", "deal_ts", "deal_date"]
+
+
+def test_landing_folder_from_disk(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/drop/2024", exist_ok=True)
+    with open(f"{scratch}/drop/2024/a.csv", "wb") as fh:
+        fh.write(csv_bytes("ID,Date,Title\n5,2024-03-01,Landed\n"))
+    with open(f"{scratch}/drop/notes.txt", "wb") as fh:
+        fh.write(b"not an export")
+    files = landing.read_landing_folder(spark, f"{scratch}/drop")
+    inv = {r["path"].rsplit("/", 1)[-1]: r["status"] for r in landing.file_inventory(landing.parse_landed(files)).collect()}
+    assert inv == {"a.csv": "ok", "notes.txt": "rejected"}
+    recs = landing.accepted_records(landing.parse_landed(files)).collect()
+    assert [(r["report_id"], r["title"]) for r in recs] == [("5", "Landed")]
