@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.operators import amounts as amt
 from dealflow.operators import consolidate as cons
 from dealflow.operators import filters as flt
 from dealflow.operators import metrics as met
@@ -213,6 +214,17 @@ def approx_top_organizations(spark: SparkSession, root: str) -> DataFrame:
     return top.select("organization", F.col("deals").cast("double").alias("deals"))
 
 
+def deal_value_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every default deal's typed value and upfront payment as currency and
+    amount."""
+    return amt.deal_amounts(default_deals(spark, root, columns=["deal_value", "upfront"], merge_links=False))
+
+
+def largest_deals_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """The ten largest default deals by stated value in each currency."""
+    return amt.largest_deals(default_deals(spark, root, columns=["deal_value", "upfront"], merge_links=False))
+
+
 # Views ----------------------------------------------------------------------
 
 def public_preview(spark: SparkSession, root: str) -> DataFrame:
