@@ -60,10 +60,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("report_id", "c.kind", "c.changed_at", "c.change_id", "c.row")
 
 
-# A change set at most this many reports is broadcast to every task.
-BROADCAST_CHANGES_ROWS = 2_000_000
-
-
 def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     """Merge per-report latest changes into a current sheet.
 
@@ -72,28 +68,23 @@ def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     new report); a new report's entry time is the change time. Reports without
     a change stay as they are, with a null ``changed_at``.
 
-    When the change set is small (its row count is checked) it is broadcast:
-    the sheet is streamed once through a left join without being shuffled, and
-    only the report_id column of the sheet is shuffled to find new reports.
-    Larger change sets use one shuffled full outer join.
+    The sheet is joined to the changes with a left join, and new reports are
+    found with an anti join against the sheet's report_id column alone. Both
+    are joins Spark can run with the change set broadcast: it does so when
+    the change set is under the broadcast threshold, judged from the plan and
+    again from the actual shuffle size at run time, and otherwise shuffles.
+    Then the wide sheet rows are never moved for a small change set.
     """
-    cols = _merged_columns(base)
-    if latest.count() <= BROADCAST_CHANGES_ROWS:
-        c = F.broadcast(latest).alias("c")
-        b = base.alias("b")
-        existing = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "left")
-        ids = base.select(F.col("report_id").alias("base_id"))
-        fresh = latest.join(ids, latest["report_id"] == ids["base_id"], "left_anti").alias("c")
-        fresh = fresh.select(*[F.lit(None).cast(t).alias(f"b_{n}") for n, t in base.dtypes], "c.*")
-        fresh_cols = _merged_columns(base, prefix="b_")
-        keep = F.col("c.kind").isNull() | (F.col("c.kind") == "upsert")
-        return existing.where(keep).select(*cols).unionByName(
-            fresh.where(F.col("kind") == "upsert").select(*fresh_cols))
-    b = base.alias("b")
     c = latest.alias("c")
-    joined = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "full_outer")
+    b = base.alias("b")
+    existing = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "left")
     keep = F.col("c.kind").isNull() | (F.col("c.kind") == "upsert")
-    return joined.where(keep).select(*cols)
+    ids = base.select(F.col("report_id").alias("base_id"))
+    fresh = latest.join(ids, latest["report_id"] == ids["base_id"], "left_anti")
+    fresh = fresh.select(*[F.lit(None).cast(t).alias(f"b_{n}") for n, t in base.dtypes],
+                         *[F.col(n) for n in latest.columns])
+    return existing.where(keep).select(*_merged_columns(base)).unionByName(
+        fresh.where(F.col("kind") == "upsert").select(*_merged_columns(base, prefix="b_")))
 
 
 def _merged_columns(base: DataFrame, prefix: str | None = None) -> list[Column]:

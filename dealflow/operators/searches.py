@@ -24,8 +24,9 @@ from dealflow.operators.filters import valid_pattern
 from dealflow.operators.metrics import date_bounds, headline_metrics, month_of
 from dealflow.schema import DEAL_KEY, MODALITIES, SEARCH_COLS, modality_column
 
-# A settings table at most this large is broadcast to every task.
-BROADCAST_SETTINGS_ROWS = 100_000
+# A settings table of at most this many searches is broadcast to every task;
+# expanded to months it stays within about a hundred thousand small rows.
+BROADCAST_SETTINGS_ROWS = 1_000
 
 
 def modality_mask(df: DataFrame) -> Column:
