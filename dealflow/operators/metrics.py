@@ -17,8 +17,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions import first_token, is_set_sql, parse_number, ref, round_tenths, round_tenths_sql
-from dealflow.schema import MODALITIES, modality_column
+from dealflow.functions import first_token, is_set_sql, parse_number, ref, round_tenths, round_tenths_sql, strip_ws
+from dealflow.schema import DEAL_KEY, MODALITIES, modality_column
 
 _NA = "N/A"
 
@@ -194,3 +194,25 @@ def approx_organization_count(deals: DataFrame, rsd: float = 0.01) -> DataFrame:
     range, where the estimate is nearly exact."""
     names = F.when(F.col("partner_a") != "", F.col("partner_a"))
     return deals.agg(F.approx_count_distinct(names, rsd).cast("double").alias("organizations"))
+
+
+def disease_area_counts(deals: DataFrame) -> DataFrame:
+    """Deals per individual disease area: each deal's ``;`` list is split and
+    stripped, blank items dropped, and a deal naming an area twice counts
+    once for it."""
+    areas = deals.select(*DEAL_KEY, F.explode(F.split(F.col("diseases"), ";")).alias("item"))
+    areas = areas.select(*DEAL_KEY, strip_ws("item").alias("disease_area")).where(F.col("disease_area") != "")
+    return (areas.distinct().groupBy("disease_area")
+            .agg(F.count(F.lit(1)).alias("deals")))
+
+
+def monthly_volume_by_modality(deals: DataFrame) -> DataFrame:
+    """Deals per calendar month and modality, with flags counted as in the
+    prevalence chart (non-empty, not trimmed). Each deal is expanded into one
+    row per set flag and counted in one combining aggregation."""
+    flags = ", ".join(f"CASE WHEN length({ref(modality_column(m))}) > 0 THEN {i} END"
+                      for i, m in enumerate(MODALITIES) if modality_column(m) in deals.columns)
+    tagged = deals.select(month_of().alias("month"), F.explode(F.expr(f"array({flags})")).alias("m"))
+    counts = tagged.where(F.col("m").isNotNull()).groupBy("month", "m").agg(F.count(F.lit(1)).alias("deals"))
+    labels = deals.sparkSession.createDataFrame(list(enumerate(MODALITIES)), "m int, modality string")
+    return counts.join(F.broadcast(labels), "m").select("month", "modality", "deals")

@@ -214,6 +214,18 @@ def approx_top_organizations(spark: SparkSession, root: str) -> DataFrame:
     return top.select("organization", F.col("deals").cast("double").alias("deals"))
 
 
+def disease_area_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Default deals per individual disease area."""
+    return met.disease_area_counts(default_deals(spark, root, columns=["diseases"], merge_links=False))
+
+
+def monthly_volume_by_modality(spark: SparkSession, root: str) -> DataFrame:
+    """Default deals per calendar month and modality of the winning report."""
+    from dealflow.schema import MODALITY_COLUMNS
+
+    return met.monthly_volume_by_modality(default_deals(spark, root, columns=MODALITY_COLUMNS, merge_links=False))
+
+
 def deal_value_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Every default deal's typed value and upfront payment as currency and
     amount."""

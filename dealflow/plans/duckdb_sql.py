@@ -309,6 +309,16 @@ SELECT organization, CAST(deals AS DOUBLE) AS deals FROM ({_top("deals", "deals"
 SNAPSHOT_ROWS_SQL = PREPARED_CTE + (
     f"SELECT {_PREPARED_COLS}, CAST(date_trunc('month', deal_date) AS DATE) AS month FROM prepared")
 
+DEALS_PER_DISEASE_AREA_SQL = PREPARED_CTE + f"""
+SELECT disease_area, CAST(count(DISTINCT ({_KEY})) AS BIGINT) AS deals
+FROM (SELECT {_KEY}, {_strip("item")} AS disease_area FROM deals, unnest(string_split(diseases, ';')) AS t(item))
+WHERE disease_area <> '' GROUP BY disease_area
+"""
+MONTHLY_DEALS_PER_MODALITY_SQL = PREPARED_CTE + " UNION ALL ".join(
+    f"SELECT CAST(date_trunc('month', deal_date) AS DATE) AS month, '{m}' AS modality, "
+    f"CAST(count(*) AS BIGINT) AS deals FROM deals WHERE length({c}) > 0 GROUP BY 1"
+    for m, c in zip(MODALITIES, MODALITY_COLUMNS))
+
 # Query name -> the statement of its expected result.
 EXPECTED = {
     "prepare_reports": PREPARED_REPORTS_SQL,
@@ -350,6 +360,8 @@ EXPECTED = {
     "organization_activity": ORGANIZATION_ACTIVITY_SQL,
     "reports_per_deal": DEAL_SIZE_DISTRIBUTION_SQL,
     "winner_changes_by_order": WINNER_CHANGES_SQL,
+    "disease_area_counts": DEALS_PER_DISEASE_AREA_SQL,
+    "monthly_volume_by_modality": MONTHLY_DEALS_PER_MODALITY_SQL,
     "source_links": DEAL_LINKS_SQL,
     "link_index": LINK_INDEX_SQL,
     "public_preview": PUBLIC_PREVIEW_SQL,

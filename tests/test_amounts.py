@@ -37,3 +37,24 @@ def test_largest_deals_per_currency(spark, sf001):
     got = {(r["value_currency"], r["rank"], r["report_id"])
            for r in deals.largest_deals_by_currency(spark, sf001).collect()}
     assert got == want
+
+
+def test_disease_areas_and_modality_months(spark, sf001):
+    from collections import Counter
+
+    from dealflow.schema import MODALITIES, MODALITY_COLUMNS
+
+    raw = brute.load(f"{sf001}/deal_reports.parquet")
+    prepared = brute.dated(brute.prepare(raw))
+    areas = Counter()
+    for r in brute.projected_deals(prepared, ["diseases"], merge_links=False):
+        for area in {a.strip() for a in r["diseases"].split(";")} - {""}:
+            areas[area] += 1
+    assert {r["disease_area"]: r["deals"] for r in deals.disease_area_counts(spark, sf001).collect()} == areas
+    months = Counter()
+    for r in brute.projected_deals(prepared, MODALITY_COLUMNS, merge_links=False):
+        for m, c in zip(MODALITIES, MODALITY_COLUMNS):
+            if len(r[c]) > 0:
+                months[(brute.month(r["deal_date"]), m)] += 1
+    got = {(r["month"], r["modality"]): r["deals"] for r in deals.monthly_volume_by_modality(spark, sf001).collect()}
+    assert got == months
