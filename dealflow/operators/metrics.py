@@ -17,7 +17,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions import first_token, is_set_sql, parse_number, ref, round_tenths, round_tenths_sql, strip_ws
+from dealflow.functions import first_token, is_set_sql, parse_number, ref, round_tenths, round_tenths_sql, strip_ws, strip_ws_sql
 from dealflow.schema import DEAL_KEY, MODALITIES, modality_column
 
 _NA = "N/A"
@@ -216,3 +216,32 @@ def monthly_volume_by_modality(deals: DataFrame) -> DataFrame:
     counts = tagged.where(F.col("m").isNotNull()).groupBy("month", "m").agg(F.count(F.lit(1)).alias("deals"))
     labels = deals.sparkSession.createDataFrame(list(enumerate(MODALITIES)), "m int, modality string")
     return counts.join(F.broadcast(labels), "m").select("month", "modality", "deals")
+
+
+def canonical_name_sql(x: str) -> str:
+    """Lower case, outer white space stripped, inner runs of white space as
+    one space: ``acme bio``, `` Acme Bio `` and ``ACME  BIO`` agree."""
+    from dealflow.functions.text import WHITESPACE, sql_string
+
+    inner = "[" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "]+"
+    return f"lower(regexp_replace({strip_ws_sql(x)}, {sql_string(inner)}, ' '))"
+
+
+def organization_aliases(deals: DataFrame) -> DataFrame:
+    """Lead organisations whose names differ only in case and spacing, grouped
+    under one canonical name: the exact spellings seen, the deals they led as
+    the dashboard counts them (each spelling apart), and the deals left once
+    spellings of both partners are merged. Only names with two or more
+    spellings are listed."""
+    named = deals.where(F.col("partner_a") != "").select(
+        "partner_a", "deal_date",
+        F.expr(canonical_name_sql("partner_a")).alias("canonical"),
+        F.expr(canonical_name_sql("partner_b")).alias("canonical_b"))
+    per_spelling = named.groupBy("canonical", "partner_a").agg(F.count(F.lit(1)).alias("n"))
+    merged = named.select("canonical", "canonical_b", "deal_date").distinct().groupBy("canonical").agg(
+        F.count(F.lit(1)).alias("merged_deals"))
+    spellings = per_spelling.groupBy("canonical").agg(
+        F.array_sort(F.collect_list("partner_a")).alias("spellings"),
+        F.sum("n").cast("bigint").alias("deals"))
+    return (spellings.where(F.size("spellings") > 1).join(merged, "canonical")
+            .select("canonical", "spellings", "deals", F.col("merged_deals").cast("bigint").alias("merged_deals")))

@@ -214,6 +214,12 @@ def approx_top_organizations(spark: SparkSession, root: str) -> DataFrame:
     return top.select("organization", F.col("deals").cast("double").alias("deals"))
 
 
+def organization_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Lead organisations typed in several spellings, grouped by canonical
+    name, with deal counts before and after merging spellings."""
+    return met.organization_aliases(default_deals(spark, root, columns=[], merge_links=False))
+
+
 def disease_area_counts(spark: SparkSession, root: str) -> DataFrame:
     """Default deals per individual disease area."""
     return met.disease_area_counts(default_deals(spark, root, columns=["diseases"], merge_links=False))

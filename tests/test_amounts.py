@@ -58,3 +58,27 @@ def test_disease_areas_and_modality_months(spark, sf001):
                 months[(brute.month(r["deal_date"]), m)] += 1
     got = {(r["month"], r["modality"]): r["deals"] for r in deals.monthly_volume_by_modality(spark, sf001).collect()}
     assert got == months
+
+
+def test_organization_aliases(spark, sf001):
+    import re
+    from collections import defaultdict
+
+    raw = brute.load(f"{sf001}/deal_reports.parquet")
+    deal_rows = brute.projected_deals(brute.dated(brute.prepare(raw)), [], merge_links=False)
+
+    def canon(name):
+        return re.sub(r"\s+", " ", name.strip()).lower()
+
+    spellings, counts, merged = defaultdict(set), defaultdict(int), defaultdict(set)
+    for r in deal_rows:
+        if r["partner_a"] == "":
+            continue
+        c = canon(r["partner_a"])
+        spellings[c].add(r["partner_a"])
+        counts[c] += 1
+        merged[c].add((canon(r["partner_b"]), r["deal_date"]))
+    want = {c: (sorted(s), counts[c], len(merged[c])) for c, s in spellings.items() if len(s) > 1}
+    got = {r["canonical"]: (r["spellings"], r["deals"], r["merged_deals"])
+           for r in deals.organization_aliases(spark, sf001).collect()}
+    assert got == want
