@@ -283,3 +283,13 @@ def test_saved_searches(spark, root, raw):
     assert bag(got, cols) == bag(want_rows, cols)
     got_kpis = {r.pop("search_id"): r for r in rows(searches.saved_search_kpis(spark, root))}
     assert got_kpis == want_kpis
+
+
+def test_timeline(spark, root, raw):
+    deal_rows = brute.projected_deals(brute.dated(brute.prepare(raw)), ["deal_ts", "deal_type", "title", "summary"],
+                                      merge_links=False)
+    ordered = sorted(deal_rows, key=lambda r: (r["deal_ts"], r["report_id"], r["entered_at"]))
+    want = [(i + 1, r["deal_ts"], r["score"], r["deal_type"], r["title"], r["partner_a"], r["partner_b"],
+             brute.wrap(r["summary"])) for i, r in enumerate(ordered)]
+    got = sorted(tuple(r) for r in deals.timeline(spark, root).collect())
+    assert got == want
