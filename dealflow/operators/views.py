@@ -12,17 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions import strip_ws, truncate, wrap_lines
-from dealflow.schema import DEAL_KEY, DISPLAY_COLS, HIDDEN_COLS, LINK_SEP, PREVIEW_COLS
+from dealflow.schema import DEAL_KEY, DISPLAY_COLS, HIDDEN_COLS, PREVIEW_COLS
 from dealflow.session import ensure_checkpoint_dir
 
-# Newest first with undated rows last, then the smallest report_id, then the
-# earliest entry.
 def newest_first() -> list[Column]:
+    """Newest first with undated rows last, then the smallest report_id, then
+    the earliest entry."""
     return [F.col("deal_ts").desc_nulls_last(), F.col("report_id").asc_nulls_last(),
             F.col("entered_at").asc_nulls_last()]
 
 
 def oldest_first() -> list[Column]:
+    """Oldest first, then the smallest report_id, then the earliest entry."""
     return [F.col("deal_ts").asc_nulls_last(), F.col("report_id").asc_nulls_last(),
             F.col("entered_at").asc_nulls_last()]
 
@@ -138,9 +139,3 @@ def link_index(deals: DataFrame, keys=DEAL_KEY) -> DataFrame:
         F.min("deal_date").alias("first_date"),
         F.max("deal_date").alias("last_date"),
     )
-
-
-__all__ = [
-    "deal_listing", "global_rank", "latest_deals", "latest_preview", "link_index", "newest_first",
-    "select_columns", "source_links", "timeline", "top_counts", "top_ranked", "LINK_SEP",
-]

@@ -5,7 +5,6 @@ dicts, no Spark."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 import textwrap
 import unicodedata
@@ -193,9 +192,3 @@ def is_set(v) -> bool:
 
 def search_hit(row, regex: re.Pattern) -> bool:
     return any(regex.search(row[c].lower()) for c in ("title", "summary", "partner_a", "partner_b", "diseases"))
-
-
-def close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-    return a == b
