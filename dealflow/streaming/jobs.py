@@ -10,7 +10,8 @@ where it stopped: no input row is lost or counted twice.
 * ``changes_stream``: change feed -> current sheet. The state store keeps the
   winning change per report (latest ``changed_at``, then largest
   ``change_id``), so a late or redelivered change can never undo a newer one;
-  each batch upserts the touched reports into a new version of the target.
+  each batch upserts the touched reports by rewriting only the hash buckets
+  of the sheet that hold them.
 * ``monthly_volume_stream`` / ``top_organizations_stream``: sheet rows ->
   deal counts. Deals are de-duplicated across the whole stream in the state
   store (late rows included, so no watermark drops them), then counted.
@@ -69,47 +70,43 @@ def snapshot_stream(raw: DataFrame, target: str, checkpoint: str):
 
 # Change feed -------------------------------------------------------------------
 
-def _version(target: str, batch_id: int) -> str:
-    return f"{target}/version={batch_id}"
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("report_id")), F.lit(buckets)).cast("int")
 
 
-def _base(target: str) -> str:
-    return f"{target}/base"
-
-
-def _read_base(spark: SparkSession, target: str) -> DataFrame:
-    """The starting sheet, with no change applied yet."""
-    base = spark.read.parquet(_base(target))
-    return base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-
-
-def _read_previous(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-    """The target as of the batch before ``batch_id`` (the base before the
-    first batch)."""
-    for previous in range(batch_id - 1, -1, -1):
-        try:
-            return spark.read.parquet(_version(target, previous))
-        except AnalysisException:
-            continue
-    return _read_base(spark, target)
-
-
-def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str):
-    """Merge a streamed change feed into the current sheet at ``target``.
-
-    The base (latest version of every sheet ID) is written once. The stream
-    keeps each report's winning change in the state store and emits the
-    touched reports per batch; each batch then writes a new version of the
-    target: the previous version without the touched reports, plus their
-    merged rows. Batch ``n`` writes ``version=n`` and a rerun of that batch
-    after a failure writes the same rows again. Changes of unknown kind go to
-    ``target``/quarantine.
-    """
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        base = spark.read.parquet(_base(target))
+        spark.read.parquet(path).schema
+        return True
     except AnalysisException:
-        chg.latest_report_versions(sheet).write.mode("overwrite").parquet(_base(target))
-        base = spark.read.parquet(_base(target))
+        return False
+
+
+def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str,
+                   buckets: int = 64):
+    """Merge a streamed change feed into the current sheet at
+    ``target``/current.
+
+    The current sheet is partitioned into ``buckets`` hash buckets of
+    report_id. The stream keeps each report's winning change in the state
+    store (latest ``changed_at``, then largest ``change_id``) and emits the
+    reports a micro-batch touched; the batch then rewrites only the buckets
+    holding those reports (dynamic partition overwrite): their untouched rows
+    plus the merged rows of the touched reports. Merging a report's winning
+    change into its starting row gives the same row however often it is
+    repeated, so a batch rerun after a failure, even one that stopped half-way
+    through its commit, leaves the same table. Choose ``buckets`` so that a
+    bucket holds around a gigabyte. Changes of unknown kind go to
+    ``target``/quarantine.
+    """
+    base_path, current_path = f"{target}/base", f"{target}/current"
+    if not _exists(spark, base_path):
+        (chg.latest_report_versions(sheet).withColumn("bucket", _bucket(buckets))
+         .write.mode("overwrite").partitionBy("bucket").parquet(base_path))
+    base = spark.read.parquet(base_path)
+    if not _exists(spark, current_path):
+        (base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+         .write.mode("overwrite").partitionBy("bucket").parquet(current_path))
 
     kinds = changes.withColumn("kind", chg.change_kind())
     order = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("id"))
@@ -119,17 +116,23 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
                .select("report_id", "c.kind", "c.changed_at", "c.change_id", "c.row"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Stage the batch's winning changes once; both uses below read them.
-        batch.write.mode("overwrite").parquet(f"{target}/updates/batch={batch_id}")
-        batch = spark.read.parquet(f"{target}/updates/batch={batch_id}")
-        touched = batch.select(F.col("report_id").alias("touched_id"))
-        previous = _read_previous(spark, target, batch_id)
-        touched_base = base.join(touched, base["report_id"] == touched["touched_id"], "left_semi")
-        merged = chg.apply_changes(touched_base, batch)
+        # Stage the batch's winning changes once; every use below reads them.
+        staged_path = f"{target}/updates/batch={batch_id}"
+        batch.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        touched_buckets = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+        if not touched_buckets:
+            return
+        in_touched = F.col("bucket").isin(touched_buckets)
+        touched = staged.select(F.col("report_id").alias("touched_id"))
+        previous = spark.read.parquet(current_path).where(in_touched)
+        start = base.where(in_touched)
+        start = start.join(touched, start["report_id"] == touched["touched_id"], "left_semi").drop("bucket")
+        merged = chg.apply_changes(start, staged.drop("bucket")).withColumn("bucket", _bucket(buckets))
         kept = previous.join(touched, previous["report_id"] == touched["touched_id"], "left_anti")
-        kept.unionByName(merged).write.mode("overwrite").parquet(_version(target, batch_id))
-        spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-            f"{target}/latest")
+        (kept.unionByName(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(current_path))
 
     _run(winners.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
     quarantine = (changes.where(chg.change_kind().isNull())
@@ -139,15 +142,8 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
 
 
 def current_sheet(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a change-merged sheet (the base before any
-    batch)."""
-    try:
-        latest = spark.read.parquet(f"{target}/latest").first()
-    except AnalysisException:
-        latest = None
-    if latest is None:
-        return _read_base(spark, target)
-    return spark.read.parquet(_version(target, latest["batch_id"]))
+    """The current sheet kept by ``changes_stream``."""
+    return spark.read.parquet(f"{target}/current").drop("bucket")
 
 
 # Running counts --------------------------------------------------------------
