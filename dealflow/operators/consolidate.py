@@ -18,7 +18,7 @@ from dealflow.functions import parse_number
 from dealflow.schema import DEAL_KEY, LINK_SEP
 
 
-def _tiebreak(df: DataFrame) -> list[Column]:
+def tiebreakers(df: DataFrame) -> list[Column]:
     """Smallest report_id first, then earliest entry: both reversed so that
     ``max_by`` prefers them."""
     out = []
@@ -40,14 +40,14 @@ def epoch_micros(df: DataFrame, col: str) -> Column:
 def text_order(df: DataFrame) -> Column:
     """Scores compared as text by code point, descending (``high`` > ``9`` >
     ``85`` > ``100`` > ""), then the tie-breakers."""
-    return F.struct(F.coalesce(F.col("score"), F.lit("")).alias("s"), *_tiebreak(df))
+    return F.struct(F.coalesce(F.col("score"), F.lit("")).alias("s"), *tiebreakers(df))
 
 
 def numeric_order(df: DataFrame) -> Column:
     """Scores compared as numbers, reports without a number last, then the
     tie-breakers."""
     v = parse_number("score")
-    return F.struct(v.isNotNull().alias("has"), v.alias("v"), *_tiebreak(df))
+    return F.struct(v.isNotNull().alias("has"), v.alias("v"), *tiebreakers(df))
 
 
 def winner_order(df: DataFrame, score_order: str = "text") -> Column:

@@ -5,9 +5,9 @@ consolidation switch. Rather than one plan per search, all searches run in one
 plan: each search is expanded into the calendar months its range covers and
 equi-joined to the reports on month (a bucketed range join), then each pair is
 checked against the exact range, the modality mask and the search pattern.
-Consolidation, where asked for, is one aggregation keyed by
-(search, deal), with the score order chosen per search inside the ordering
-struct.
+One aggregation then serves every search: consolidating searches group by
+(search, deal) with the score order chosen per search inside the ordering
+struct; the others group by the row itself and keep its repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions import is_set_sql, parse_number, ref, sql_string, strip_ws_sql
-from dealflow.operators.consolidate import _tiebreak, sources_all
+from dealflow.operators.consolidate import tiebreakers, sources_all
 from dealflow.operators.filters import valid_pattern
 from dealflow.operators.metrics import date_bounds, headline_metrics, month_of
 from dealflow.schema import DEAL_KEY, MODALITIES, SEARCH_COLS, modality_column
@@ -135,7 +135,7 @@ def saved_search_results(reports: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(F.col("numeric"), F.lit("")).otherwise(F.coalesce(F.col("score"), F.lit(""))).alias("s"),
         F.when(F.col("numeric"), sv.isNotNull()).otherwise(F.lit(False)).alias("has"),
         F.when(F.col("numeric"), sv).alias("v"),
-        *_tiebreak(hits),
+        *tiebreakers(hits),
     )
     grouped = hits.groupBy("search_id", *DEAL_KEY, identity.alias("identity")).agg(
         F.max(F.struct(order.alias("o"), F.struct("report_id", "score", "diseases").alias("r"))).alias("w"),
