@@ -34,7 +34,8 @@ def run_dashboard(spark: SparkSession, reports_raw: DataFrame, out: str, start=N
     The cleaned table and the query result are written once and read back,
     so every output starts from stored data instead of recomputing (and a
     failure late in the run does not repeat the early work). Returns one row
-    per output with its location and row count.
+    per output with its location and row count. ``out`` must not exist yet:
+    nothing already there is replaced.
     """
     write_snapshot(prepare_reports(reports_raw), f"{out}/snapshot")
     snapshot = read_snapshot(spark, f"{out}/snapshot")
@@ -42,7 +43,7 @@ def run_dashboard(spark: SparkSession, reports_raw: DataFrame, out: str, start=N
     # The query runs on the snapshot with its month column, so the date range
     # prunes month partitions; the month is dropped from the result.
     query_deals_result(snapshot, start, end, modalities, search, consolidate).drop("month").write.mode(
-        "overwrite").parquet(f"{out}/result")
+        "errorifexists").parquet(f"{out}/result")
     result = spark.read.parquet(f"{out}/result")
 
     outputs = {
@@ -57,7 +58,7 @@ def run_dashboard(spark: SparkSession, reports_raw: DataFrame, out: str, start=N
         "top_organizations": vw.top_counts(result, "partner_a", 10),
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
     export = export_csv(result, f"{out}/export")
 
     counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows"))

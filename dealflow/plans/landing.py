@@ -52,6 +52,6 @@ def load_reports(spark: SparkSession, root: str) -> DataFrame:
     are, written as the cleaned report table (rejected files quarantined)."""
     out = work_folder(spark, "load-reports")
     parsed = land.parse_landed(landed_files(spark, root)).checkpoint()
-    land.rejected_files(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    land.clean_records(land.accepted_records(parsed)).write.mode("overwrite").parquet(f"{out}/reports")
+    land.rejected_files(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    land.clean_records(land.accepted_records(parsed)).write.mode("errorifexists").parquet(f"{out}/reports")
     return spark.read.parquet(f"{out}/reports")

@@ -18,9 +18,10 @@ def latest_report_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_changes(spark: SparkSession, sheet: DataFrame, changes: DataFrame, out: str) -> DataFrame:
     """Write the merged current sheet to ``out``/current and the changes of
-    unknown kind to ``out``/quarantine; returns the written sheet."""
-    chg.quarantined_changes(changes).write.mode("overwrite").parquet(f"{out}/quarantine")
-    chg.apply_report_changes(sheet, changes).write.mode("overwrite").parquet(f"{out}/current")
+    unknown kind to ``out``/quarantine (neither may exist yet); returns the
+    written sheet."""
+    chg.quarantined_changes(changes).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    chg.apply_report_changes(sheet, changes).write.mode("errorifexists").parquet(f"{out}/current")
     return spark.read.parquet(f"{out}/current")
 
 

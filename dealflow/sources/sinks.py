@@ -19,18 +19,20 @@ def with_month(reports: DataFrame) -> DataFrame:
     return reports.withColumn("month", month_of())
 
 
-def write_snapshot(reports: DataFrame, path: str) -> None:
-    """Replace the snapshot at ``path`` in full with ``reports`` plus
-    ``month``, partitioned by month.
+def write_snapshot(reports: DataFrame, path: str, replace: bool = False) -> None:
+    """Write ``reports`` plus ``month`` as a complete snapshot at ``path``,
+    partitioned by month. Each refresh is a whole new table; ``replace``
+    lets a caller that owns ``path`` swap out the snapshot there, otherwise
+    existing data is never touched and the write fails instead.
 
     A ``REBALANCE(month)`` hint lets adaptive execution size the write tasks
     from the data: months are grouped into tasks of the advisory partition
     size, and a month larger than that is split over several tasks, so
-    neither tiny files nor one task per busy month result. Overwriting in
-    full makes a rerun after a failure give the same table.
+    neither tiny files nor one task per busy month result. Writing the table
+    whole from the sheet makes a rerun after a failure give the same table.
     """
     (with_month(reports).hint("rebalance", "month")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+     .write.mode("overwrite" if replace else "errorifexists").partitionBy("month").parquet(path))
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -64,19 +66,21 @@ def export_path(folder: str, run_date: _dt.date | None = None) -> str:
     return f"{folder.rstrip('/')}/deals_export_{run_date.isoformat()}.csv"
 
 
-def export_csv(deals: DataFrame, folder: str, n: int = 15, run_date: _dt.date | None = None) -> str:
+def export_csv(deals: DataFrame, folder: str, n: int = 15, run_date: _dt.date | None = None,
+               replace: bool = False) -> str:
     """Write the ``n`` newest rows of a result as one UTF-8 CSV file with a
     header row and every column (hidden ones too) under the standard
     headers, zero-width spaces removed. Returns the export's location: a
     folder named with the run date holding the single CSV part file.
 
-    Only ``n`` rows reach the single writing task.
+    Only ``n`` rows reach the single writing task. An export already there
+    for the same day is kept (the write fails) unless ``replace`` is set.
     """
     top = latest_deals(deals, n).drop("rank")
     text = _as_text(strip_zero_width(top))
     headed = text.select(*[F.col(c).alias(EXPORT_HEADERS.get(c, c)) for c in text.columns])
     path = export_path(folder, run_date)
-    (headed.coalesce(1).write.mode("overwrite")
+    (headed.coalesce(1).write.mode("overwrite" if replace else "errorifexists")
      .option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -102,11 +102,11 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
     base_path, current_path = f"{target}/base", f"{target}/current"
     if not _exists(spark, base_path):
         (chg.latest_report_versions(sheet).withColumn("bucket", _bucket(buckets))
-         .write.mode("overwrite").partitionBy("bucket").parquet(base_path))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(base_path))
     base = spark.read.parquet(base_path)
     if not _exists(spark, current_path):
         (base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(current_path))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(current_path))
 
     kinds = changes.withColumn("kind", chg.change_kind())
     order = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("id"))
@@ -155,7 +155,8 @@ def _deals_of(raw: DataFrame) -> DataFrame:
 
 
 def monthly_volume_stream(raw: DataFrame, target: str, checkpoint: str):
-    """Keep deals per month at ``target`` up to date."""
+    """Keep deals per month at ``target`` up to date. ``target`` is this job's
+    own result table: each micro-batch replaces it with the complete counts."""
     counts = _deals_of(raw).groupBy("month").agg(F.count(F.lit(1)).alias("deals"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +167,8 @@ def monthly_volume_stream(raw: DataFrame, target: str, checkpoint: str):
 
 def top_organizations_stream(raw: DataFrame, target: str, checkpoint: str, n: int = 10):
     """Keep the ``n`` lead organisations with the most deals at ``target`` up
-    to date."""
+    to date. ``target`` is this job's own result table: each micro-batch
+    replaces it with the new ranking."""
     counts = (_deals_of(raw).where(F.col("partner_a") != "")
               .groupBy(F.col("partner_a").alias("organization")).agg(F.count(F.lit(1)).alias("deals")))
 
