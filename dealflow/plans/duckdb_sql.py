@@ -319,6 +319,61 @@ MONTHLY_DEALS_PER_MODALITY_SQL = PREPARED_CTE + " UNION ALL ".join(
     f"CAST(count(*) AS BIGINT) AS deals FROM deals WHERE length({c}) > 0 GROUP BY 1"
     for m, c in zip(MODALITIES, MODALITY_COLUMNS))
 
+_AMOUNT = r"^(US\$|\$|€|£|¥|CHF)\s*([0-9]+(?:[.,][0-9]+)*)\s*([A-Za-z]*)$"
+_MARKS = {"US$": "USD", "$": "USD", "€": "EUR", "£": "GBP", "¥": "JPY", "CHF": "CHF"}
+_SCALES = {"": 1.0, "billion": 1e9, "bn": 1e9, "b": 1e9, "million": 1e6, "mn": 1e6, "m": 1e6,
+           "thousand": 1e3, "k": 1e3}
+
+
+def _currency(x: str) -> str:
+    mark = f"regexp_extract({_strip(x)}, '{_AMOUNT}', 1)"
+    return "CASE " + " ".join(f"WHEN {mark} = '{m}' THEN '{c}'" for m, c in _MARKS.items()) + " END"
+
+
+def _amount(x: str) -> str:
+    s = _strip(x)
+    number = f"TRY_CAST(replace(regexp_extract({s}, '{_AMOUNT}', 2), ',', '') AS DOUBLE)"
+    word = f"lower(regexp_extract({s}, '{_AMOUNT}', 3))"
+    scale = "CASE " + " ".join(f"WHEN {word} = '{w}' THEN {f!r}" for w, f in _SCALES.items()) + " END"
+    return f"CASE WHEN regexp_matches({s}, '{_AMOUNT}') THEN {number} * {scale} END"
+
+
+DEAL_AMOUNTS_SQL = PREPARED_CTE + f"""
+SELECT {_KEY}, report_id, deal_value, {_currency("deal_value")} AS value_currency,
+  {_amount("deal_value")} AS value_amount, upfront, {_currency("upfront")} AS upfront_currency,
+  {_amount("upfront")} AS upfront_amount
+FROM deals
+"""
+LARGEST_DEALS_PER_CURRENCY_SQL = PREPARED_CTE + f"""
+SELECT value_currency, CAST(rank AS INTEGER) AS rank, {_KEY}, report_id, deal_value, value_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY value_currency
+                               ORDER BY value_amount DESC, report_id, {_KEY}) AS rank
+  FROM (SELECT {_KEY}, report_id, deal_value, {_currency("deal_value")} AS value_currency,
+          {_amount("deal_value")} AS value_amount FROM deals)
+  WHERE value_amount IS NOT NULL
+) WHERE rank <= 10
+"""
+def _canonical(x: str) -> str:
+    return f"lower(regexp_replace({_strip(x)}, '{_WS}+', ' ', 'g'))"
+
+
+
+ORGANIZATION_SPELLINGS_SQL = PREPARED_CTE + f"""
+, named AS (
+  SELECT partner_a, deal_date, {_canonical("partner_a")} AS canonical,
+    {_canonical("partner_b")} AS canonical_b
+  FROM deals WHERE partner_a <> ''
+),
+spellings AS (
+  SELECT canonical, list_sort(list(DISTINCT partner_a)) AS spellings, CAST(count(*) AS BIGINT) AS deals
+  FROM named GROUP BY canonical
+),
+merged AS (SELECT canonical, CAST(count(DISTINCT (canonical_b, deal_date)) AS BIGINT) AS merged_deals
+           FROM named GROUP BY canonical)
+SELECT canonical, spellings, deals, merged_deals FROM spellings JOIN merged USING (canonical)
+WHERE len(spellings) > 1
+"""
+
 # Query name -> the statement of its expected result.
 EXPECTED = {
     "prepare_reports": PREPARED_REPORTS_SQL,
@@ -361,6 +416,9 @@ EXPECTED = {
     "reports_per_deal": DEAL_SIZE_DISTRIBUTION_SQL,
     "winner_changes_by_order": WINNER_CHANGES_SQL,
     "disease_area_counts": DEALS_PER_DISEASE_AREA_SQL,
+    "deal_value_amounts": DEAL_AMOUNTS_SQL,
+    "largest_deals_by_currency": LARGEST_DEALS_PER_CURRENCY_SQL,
+    "organization_aliases": ORGANIZATION_SPELLINGS_SQL,
     "monthly_volume_by_modality": MONTHLY_DEALS_PER_MODALITY_SQL,
     "source_links": DEAL_LINKS_SQL,
     "link_index": LINK_INDEX_SQL,
