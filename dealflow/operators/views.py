@@ -44,10 +44,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     task) are broadcast back. Both uses read the same checkpointed rows, so
     the numbering is consistent and the input is computed only once.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    # Without a fixed count, adaptive execution may merge small neighbouring
+    # ranges; merged partitions are still contiguous, in order.
+    sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
                  .withColumn("_part", F.spark_partition_id())
                  .withColumn("_pos", F.monotonically_increasing_id())
                  .checkpoint())
