@@ -83,7 +83,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str,
-                   buckets: int = 64):
+                   buckets: int = 16):
     """Merge a streamed change feed into the current sheet at
     ``target``/current.
 
@@ -96,16 +96,17 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
     change into its starting row gives the same row however often it is
     repeated, so a batch rerun after a failure, even one that stopped half-way
     through its commit, leaves the same table. Choose ``buckets`` so that a
-    bucket holds around a gigabyte. Changes of unknown kind go to
+    bucket holds around a gigabyte; rows are clustered by bucket before each
+    write, so a bucket is written by one task as one file. Changes of unknown kind go to
     ``target``/quarantine.
     """
     base_path, current_path = f"{target}/base", f"{target}/current"
     if not _exists(spark, base_path):
-        (chg.latest_report_versions(sheet).withColumn("bucket", _bucket(buckets))
+        (chg.latest_report_versions(sheet).withColumn("bucket", _bucket(buckets)).repartition("bucket")
          .write.mode("errorifexists").partitionBy("bucket").parquet(base_path))
     base = spark.read.parquet(base_path)
     if not _exists(spark, current_path):
-        (base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
+        (base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz")).repartition("bucket")
          .write.mode("errorifexists").partitionBy("bucket").parquet(current_path))
 
     kinds = changes.withColumn("kind", chg.change_kind())
@@ -131,7 +132,9 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
         start = start.join(touched, start["report_id"] == touched["touched_id"], "left_semi").drop("bucket")
         merged = chg.apply_changes(start, staged.drop("bucket")).withColumn("bucket", _bucket(buckets))
         kept = previous.join(touched, previous["report_id"] == touched["touched_id"], "left_anti")
-        (kept.unionByName(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # One writer per bucket, so each rewritten bucket is one file.
+        (kept.unionByName(merged).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(current_path))
 
     _run(winners.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
