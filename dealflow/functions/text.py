@@ -30,6 +30,9 @@ ZERO_WIDTH_SPACE = "\u200b"
 WORD_START_RE = r"(?<=\P{LC})(?=\p{LC})"
 # A whole cell that is a decimal number, with no surrounding white space.
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A whole cell that means "no" in a score or flag: a decimal number equal to
+# zero (every digit before the exponent is 0), or false in any case.
+ZERO_OR_FALSE_RE = r"^(?:(?i:false)|[+-]?(?:0+\.?0*|\.0+)(?:[eE][+-]?[0-9]+)?)$"
 
 
 def sql_string(text: str) -> str:
@@ -64,9 +67,18 @@ def is_all_lower_sql(x: str) -> str:
     return f"(lower({x}) = {x} AND upper({x}) != {x})"
 
 
+# Marks a word start for ``initcap``: a private-use character and a space.
+_WORD_MARK = "\ue000 "
+
+
 def title_case_sql(x: str) -> str:
-    return (f"array_join(transform(split({x}, r'{WORD_START_RE}'), "
-            f"w -> concat(upper(substring(w, 1, 1)), substring(w, 2))), '')")
+    """Word starts are marked with a private-use character and a space, so
+    ``initcap`` (which starts words only after spaces) capitalises each of
+    them; the marks are then removed. Built-ins only, so the expression stays
+    inside whole-stage code generation (a ``transform`` lambda would not).
+    Letters take their title-case form, as Python's ``str.title`` does."""
+    marked = f"regexp_replace({x}, r'{WORD_START_RE}', {sql_string(_WORD_MARK)})"
+    return f"replace(initcap({marked}), {sql_string(_WORD_MARK)}, '')"
 
 
 def title_case_if_lower_sql(x: str) -> str:
@@ -78,8 +90,7 @@ def blank_sentinel_sql(x: str) -> str:
 
 
 def blank_flag_sql(x: str) -> str:
-    zero = f"({x} RLIKE r'{NUMBER_RE}' AND try_cast({x} AS DOUBLE) = 0.0)"
-    return (f"CASE WHEN {x} IS NULL OR {x} IN {_SENTINELS} OR {zero} OR lower({x}) = 'false' "
+    return (f"CASE WHEN {x} IS NULL OR {x} IN {_SENTINELS} OR {x} RLIKE r'{ZERO_OR_FALSE_RE}' "
             f"THEN '' ELSE {x} END")
 
 

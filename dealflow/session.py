@@ -17,8 +17,13 @@ from pyspark.sql import SparkSession
 # Settings for a session that runs this library. Adaptive execution
 # re-plans joins and coalesces small shuffle partitions at run time and
 # splits skewed join partitions; the session time zone is fixed so that
-# timestamp text never depends on the machine.
+# timestamp text never depends on the machine. The cleaning projection is
+# wide (one expression per sheet column); a stage whose generated method
+# outgrows the JVM's JIT limit (8000 bytes) would run as interpreted
+# bytecode, so such a stage falls back to per-operator generated code,
+# which is split into small compiled methods.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

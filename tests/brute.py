@@ -43,7 +43,7 @@ def title_if_lower(s: str) -> str:
         return s
     out, prev = [], False
     for ch in s:
-        out.append(ch.upper() if cased(ch) and not prev else ch)
+        out.append(ch.title() if cased(ch) and not prev else ch)
         prev = cased(ch)
     return "".join(out)
 
