@@ -102,11 +102,22 @@ class TokenFile:
 @lru_cache(maxsize=1)
 def _word_encoder(tokenizer_json: bytes) -> Cache:
     """Ids of text without white space, cached. The tokenizer drops white space
-    and never joins across it, so a text's ids are those of its words."""
+    and never joins across it, so a text's ids are those of its words. It also
+    lower-cases, and parts a letter from the full stop or comma after it, so
+    such forms of a word share what is cached for the plain one."""
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_buffer(tokenizer_json).encode
-    return Cache(lambda word: np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+
+    def ids_of(word: str) -> bytes:
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            return words[word[:-1]] + words[word[-1]]
+        if word.isascii() and word != word.lower() and "|" not in word:  # special tokens hold a |
+            return words[word.lower()]
+        return np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    words = Cache(ids_of)
+    return words
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_json: bytes, end_id: int, id_col: str = "doc_id",
