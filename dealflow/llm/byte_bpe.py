@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import base64
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from dealflow.llm.vocabularies import Cache, tokenizer_file
 
@@ -180,13 +183,13 @@ class Vocabulary:
         return [b"".join(ids[i:j]) for i, j in zip([0, *(k + 1 for k in last)], last)]
 
     def offsets(self, ids: bytes) -> bytes:
-        """Where each token begins in the text's UTF-8 bytes, little-endian 64-bit."""
+        """Where each token begins in the text's UTF-8 bytes, little-endian 32-bit."""
         lengths = self.lengths[np.frombuffer(ids, "<u4")]
-        return (np.cumsum(lengths) - lengths).astype("<i8").tobytes()
+        return (np.cumsum(lengths) - lengths).astype("<u4").tobytes()
 
     def decode(self, ids: bytes, offsets: bytes, block: int = 1 << 18) -> bytes:
         """The bytes of a run of tokens, each put at its offset from the first."""
-        tokens, at = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<i8")
+        tokens, at = np.frombuffer(ids, "<u4"), np.frombuffer(offsets, "<u4").astype(np.int64)
         if not len(tokens):
             return b""
         out = np.empty(int(at[-1] - at[0] + self.lengths[tokens[-1]]), np.uint8)
@@ -204,52 +207,52 @@ def load_vocabulary(lines: bytes) -> Vocabulary:
     return Vocabulary(lines)
 
 
-def _groups(texts: pa.Array, characters: int = 1 << 20):
-    """Lists of texts with about so many characters; a long text stands alone."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= characters:
-            yield group
-            group, size = [], 0
-    yield group
+def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text", decode: bool = False,
+                 characters: int = 1 << 18) -> DataFrame:
+    """``docs`` with ``ids`` (little-endian 32-bit), ``offsets`` (where each
+    token begins in the UTF-8 text, in the same form) and, with ``decode``,
+    ``decoded``: the bytes that the ids stand for.
 
+    A null or empty text has no tokens. All rows stay, repeated ones too;
+    columns with the new names are replaced. Rows are worked on and passed on
+    in groups of about so many ``characters``; a longer text stands alone."""
+    added = ["ids", "offsets"] + ["decoded"] * decode
+    kept = docs.drop(*added)
 
-def encode_texts(docs: DataFrame, vocabulary: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``tokens``: ``ids`` (little-endian 32-bit) and ``offsets``
-    (where each token begins in the UTF-8 text, little-endian 64-bit).
-
-    A null or empty text has no tokens. All rows stay, repeated ones too; a
-    column named tokens is replaced."""
-
-    @F.arrow_udf("ids binary, offsets binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = load_vocabulary(vocabulary)
-        ids = [one for group in _groups(texts) for one in words.encode(group)]
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array(map(words.offsets, ids), pa.binary())], ["ids", "offsets"])
+        for batch in batches:
+            lengths = pc.fill_null(pc.utf8_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(lengths) // characters
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+            for rows in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i):
+                ids = words.encode([t or "" for t in rows[text_col].to_pylist()])
+                offsets = [words.offsets(i) for i in ids]
+                new = [ids, offsets] + [[words.decode(i, o) for i, o in zip(ids, offsets)]] * decode
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, *(pa.array(x, pa.binary()) for x in new)], names=[*rows.schema.names, *added])
 
-    return docs.withColumn("tokens", encode(text_col))
+    return kept.mapInArrow(encode, StructType([*kept.schema, *(StructField(c, BinaryType()) for c in added)]))
 
 
-def decode_tokens(encoded: DataFrame, vocabulary: bytes, tokens_col: str = "tokens") -> DataFrame:
-    """``encoded`` with ``decoded``, the UTF-8 bytes that the tokens stand for."""
+def decode_tokens(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
+    """``encoded`` with ``decoded``, the UTF-8 bytes that its ``ids`` stand for,
+    each token at its place in ``offsets``. Null ids stand for no bytes."""
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         words = load_vocabulary(vocabulary)
         return pa.array([words.decode(i.as_py() or b"", o.as_py() or b"") for i, o in zip(ids, offsets)], pa.binary())
 
-    return encoded.withColumn("decoded", decode(f"{tokens_col}.ids", f"{tokens_col}.offsets"))
+    return encoded.withColumn("decoded", decode("ids", "offsets"))
 
 
 def token_report(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Per document: ``n_tokens`` and digests of its ids and of the text that
     they decode to."""
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return decoded.select("doc_id", F.expr("octet_length(tokens.ids) div 4").cast("bigint").alias("n_tokens"),
-                          F.sha2("tokens.ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_texts(docs.select("doc_id", "text"), vocabulary, decode=True).select(
+        "doc_id", F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_digests(spark: SparkSession, root: str) -> DataFrame:

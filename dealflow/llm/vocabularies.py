@@ -15,14 +15,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 class Cache(dict):
-    """A mapping that works out missing values and starts anew when full."""
+    """A mapping that works out missing values. When ``limit`` new ones are
+    held, those not asked for since the last time are forgotten."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    def __init__(self, compute: Callable, limit: int = 150_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
