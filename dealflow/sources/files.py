@@ -14,6 +14,7 @@ import io
 import re
 import sys
 import zipfile
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -89,12 +90,16 @@ def read_csv_records(content: bytes) -> list[dict]:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise Rejected(UNREADABLE) from exc
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))  # fields may be of any length
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), strict=True))
     except csv.Error as exc:
         if "unexpected end of data" in str(exc):
             raise Rejected(UNREADABLE) from exc
-        rows = list(csv.reader(io.StringIO(text, newline="")))
+        try:
+            rows = list(csv.reader(io.StringIO(text, newline="")))
+        except csv.Error as again:
+            raise Rejected(UNREADABLE) from again
     rows = [r for r in rows if r]
     if not rows:
         raise Rejected(UNREADABLE)
@@ -143,7 +148,7 @@ def _number_text(raw: str, as_date: bool) -> str:
         return moment.strftime("%Y-%m-%d %H:%M:%S")
     if value.is_integer():
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f")
 
 
 def _text_of(node) -> str:
@@ -207,10 +212,13 @@ def read_workbook_records(content: bytes) -> list[tuple[int, dict]]:
 
     rows: dict[int, dict[int, str | None]] = {}
     try:
+        number = 0
         for row in sheet.iter(f"{_MAIN}row"):
-            number = int(row.get("r"))
+            number = int(row.get("r", number + 1))  # rows and cells may leave out where they are
+            column = -1
             cells: dict[int, str | None] = {}
             for cell in row.iter(f"{_MAIN}c"):
+                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
                 kind = cell.get("t", "n")
                 v = cell.find(f"{_MAIN}v")
                 if kind == "inlineStr":
@@ -227,7 +235,7 @@ def read_workbook_records(content: bytes) -> list[tuple[int, dict]]:
                 else:
                     value = _number_text(v.text, int(cell.get("s", "0")) in date_styles)
                 if value is not None:
-                    cells[_column_index(cell.get("r"))] = value
+                    cells[column] = value
             if cells:
                 rows[number] = cells
     except Exception as exc:

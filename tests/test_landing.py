@@ -150,3 +150,18 @@ def test_landing_folder_from_disk(spark, scratch):
     assert inv == {"a.csv": "ok", "notes.txt": "rejected"}
     recs = landing.accepted_records(landing.parse_landed(files)).collect()
     assert [(r["report_id"], r["title"]) for r in recs] == [("5", "Landed")]
+
+
+def test_long_field_loads_and_an_open_one_is_rejected():
+    summary = "word " * 40_000
+    (record,) = read_csv_records(csv_bytes(f'ID,Date,Summary\n1,2024-01-01,"{summary}"\n'))
+    assert record["summary"] == summary
+    with pytest.raises(Rejected):
+        read_csv_records(csv_bytes(f'ID,Date,Summary\n1,2024-01-01,"{summary}'))
+
+
+def test_workbook_without_positions():
+    rows = ("<row><c t=\"inlineStr\"><is><t>ID</t></is></c><c t=\"inlineStr\"><is><t>Date</t></is></c></row>"
+            "<row><c><v>7</v></c><c t=\"inlineStr\"><is><t>2024-01-01</t></is></c></row>")
+    (record,) = [r for r in read_workbook_records(_workbook(rows, []))]
+    assert "2024-01-01" in str(record) and "7" in str(record)
