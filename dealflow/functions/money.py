@@ -25,7 +25,10 @@ def currency_sql(x: str) -> str:
 
 def amount_sql(x: str) -> str:
     s = strip_ws_sql(x)
-    number = f"try_cast(replace(regexp_extract({s}, {sql_string(_AMOUNT_RE)}, 2), ',', '') AS DOUBLE)"
+    number = f"regexp_extract({s}, {sql_string(_AMOUNT_RE)}, 2)"
+    # A comma before a group of three digits separates thousands, any other one decimals.
+    number = f"regexp_replace({number}, {sql_string(',(?=[0-9]{3}(?![0-9]))')}, '')"
+    number = f"try_cast(replace({number}, ',', '.') AS DOUBLE)"
     word = f"lower(regexp_extract({s}, {sql_string(_AMOUNT_RE)}, 3))"
     scales = " ".join(f"WHEN {word} = {sql_string(w)} THEN {f!r}D" for w, f in SCALE_WORDS)
     return (f"CASE WHEN {s} RLIKE {sql_string(_AMOUNT_RE)} THEN "

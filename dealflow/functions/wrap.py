@@ -1,40 +1,17 @@
-"""Greedy line wrapping of hover summaries.
-
-Wrapping breaks at white space and after hyphens and splits words longer than
-a line. Spark has no built-in for that, so this is the one place where Python
-runs per value: a vectorised (Arrow-batched) pandas UDF around ``textwrap``.
-"""
+"""Greedy line wrapping of hover summaries."""
 
 from __future__ import annotations
 
-import sys
-import textwrap
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# The UDF body runs on executors: ship this module with the task by value, so
-# the workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _wrap_one(text, width: int, sep: str):
-    if text is None:
-        return None
-    if not text:
-        return ""
-    return sep.join(textwrap.wrap(text, width=width))
 
 
 def wrap_lines(c: Column | str, width: int = 50, sep: str = "<br>") -> Column:
-    """Wrap text greedily into lines of at most ``width`` characters and join
-    the lines with ``sep``. "" stays ""."""
-
-    @F.pandas_udf(StringType())
-    def _wrap(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _wrap_one(t, width, sep))
-
-    return _wrap(F.col(c) if isinstance(c, str) else c)
+    """Break text greedily at white space and after hyphens into lines of at
+    most ``width`` characters, joined with ``sep``. Longer words are split.
+    "" stays ""."""
+    text = F.ltrim(F.regexp_replace(c, r"\s", " "))
+    line = rf"(\S(?:.{{0,{width - 2}}}\S)?)(?:\s+|(?<=-)(?=\S)|\z)|(\S{{{width}}})"
+    mark = sep.replace("\\", "\\\\").replace("$", "\\$")
+    lines = F.regexp_replace(text, line, f"$1$2{mark}")
+    return F.left(lines, F.greatest(F.length(lines) - len(sep), F.lit(0)))

@@ -68,18 +68,17 @@ def apply_changes(base: DataFrame, latest: DataFrame) -> DataFrame:
     new report); a new report's entry time is the change time. Reports without
     a change stay as they are, with a null ``changed_at``.
 
-    The sheet is joined to the changes with a left join, and new reports are
-    found with an anti join against the sheet's report_id column alone. Both
-    are joins Spark can run with the change set broadcast: it does so when
-    the change set is under the broadcast threshold, judged from the plan and
-    again from the actual shuffle size at run time, and otherwise shuffles.
-    Then the wide sheet rows are never moved for a small change set.
+    The sheet is joined to the changes with a left join. New reports are those
+    whose ID isn't among the sheet's changed IDs, a set no larger than the
+    changes. In each join with the sheet Spark can broadcast the changes, and
+    does so if their measured size allows, so wide sheet rows aren't moved.
     """
     c = latest.alias("c")
     b = base.alias("b")
     existing = b.join(c, F.col("b.report_id") == F.col("c.report_id"), "left")
     keep = F.col("c.kind").isNull() | (F.col("c.kind") == "upsert")
-    ids = base.select(F.col("report_id").alias("base_id"))
+    known = latest.select(F.col("report_id").alias("known_id"))
+    ids = base.select(F.col("report_id").alias("base_id")).join(known, F.col("base_id") == F.col("known_id"), "left_semi")
     fresh = latest.join(ids, latest["report_id"] == ids["base_id"], "left_anti")
     fresh = fresh.select(*[F.lit(None).cast(t).alias(f"b_{n}") for n, t in base.dtypes],
                          *[F.col(n) for n in latest.columns])

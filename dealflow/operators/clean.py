@@ -12,7 +12,7 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, MapType, StringType, StructType
 
 from dealflow.functions import (
     blank_flag_sql,
@@ -30,13 +30,18 @@ from dealflow.functions import (
 )
 from dealflow.schema import (
     ALTERNATIVE_HEADERS,
+    MODALITIES,
     MODALITY_COLUMNS,
     PARTNER_COLS,
     RENAMES,
     SHEET_HEADERS,
     TEXT_COLS,
+    modality_column,
 )
 
+# Columns of the report table that aren't text.
+TYPED_COLS = ("report_id", "entered_at", "deal_ts", "deal_date")
+
 
 def _snake(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", name.strip().lower()).strip("_")
@@ -44,7 +49,10 @@ def _snake(name: str) -> str:
 
 def _rename_target(name: str) -> str:
     """Standard name of a column given under a sheet header, an alternative
-    workbook header or its raw snake_case name; unknown names are kept."""
+    workbook header, a modality's label or its raw snake_case name; unknown
+    names are kept."""
+    if name in MODALITIES:
+        return modality_column(name)
     if name in SHEET_HEADERS:
         name = SHEET_HEADERS[name]
     elif name in ALTERNATIVE_HEADERS:
@@ -136,6 +144,17 @@ def strip_zero_width(df: DataFrame, cols=None) -> DataFrame:
     return _map_columns(df, cols if cols is not None else _string_cols(df), strip_zero_width_sql)
 
 
+def _as_text(df: DataFrame, keep: set[str]) -> DataFrame:
+    """Numbers, flags and dates outside ``keep`` as text, as a sheet shows them."""
+    def shown(f):
+        if f.name in keep or isinstance(f.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            return ref(f.name)
+        text = f"CAST({ref(f.name)} AS STRING)"
+        return f"{f'initcap({text})' if isinstance(f.dataType, BooleanType) else text} AS {ref(f.name)}"
+
+    return df.selectExpr(*map(shown, df.schema.fields))
+
+
 def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",), date_format: str | None = None) -> DataFrame:
     """Clean raw sheet rows into the standard report table.
 
@@ -146,7 +165,7 @@ def prepare_reports(raw: DataFrame, guard: bool = False, keep=("date_raw",), dat
     modality flags also lose zero numbers and ``false``). Unknown columns pass
     through as text. One output row per input row.
     """
-    df = parse_dates(rename_columns(raw), fmt=date_format)
+    df = parse_dates(_as_text(rename_columns(raw), {*TYPED_COLS, *keep}), fmt=date_format)
     text = set(TEXT_COLS)
     flags = {"score", *MODALITY_COLUMNS}
     strings = set(_string_cols(df)) - set(keep)

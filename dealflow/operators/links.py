@@ -1,13 +1,9 @@
 """Deals connected through shared news links.
 
-Deals and links form a bipartite graph (a deal cites links). Connected
-components are found by min-label propagation: every deal starts with its
-smallest link, then links take the smallest label of their deals and deals
-the smallest label of their links, until no label changes. Each round is two
-equi-joins and two combining aggregations; the number of rounds grows with
-the longest chain of shared links, not with the data. Lineage is cut with a
-reliable ``checkpoint()`` every few rounds so a lost executor recomputes at
-most those rounds.
+Deals and links form a bipartite graph (a deal cites links). A deal ties its
+smallest link to each of its other ones; the connected components of these
+ties are the groups, found in a number of rounds that grows with the logarithm
+of the longest chain.
 """
 
 from __future__ import annotations
@@ -15,40 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.operators.components import connected_components
 from dealflow.operators.views import source_links
 from dealflow.schema import DEAL_KEY
 from dealflow.session import ensure_checkpoint_dir
 
 
-def link_components(deals: DataFrame, keys=DEAL_KEY, checkpoint_every: int = 3, max_rounds: int = 1000) -> DataFrame:
+def link_components(deals: DataFrame, keys=DEAL_KEY) -> DataFrame:
     """Per deal with at least one link: ``component``, the smallest link of
     its connected group, and ``component_deals``, the number of deals in the
     group. Deals without links are absent."""
     keys = list(keys)
-    spark = deals.sparkSession
-    ensure_checkpoint_dir(spark)
-    deal = F.struct(*keys).alias("deal")
-    edges = (source_links(deals, keys).select(deal, "url").where(F.col("url") != "")
-             .dropDuplicates(["deal", "url"]).checkpoint())
-    labels = edges.groupBy("deal").agg(F.min("url").alias("label")).checkpoint()
-    for i in range(max_rounds):
-        url_label = (edges.join(labels, "deal").groupBy("url").agg(F.min("label").alias("label")))
-        new_labels = (edges.join(url_label, "url").groupBy("deal").agg(F.min("label").alias("label")))
-        if (i + 1) % checkpoint_every == 0:
-            new_labels = new_labels.checkpoint()
-        else:
-            new_labels = new_labels.persist()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "deal")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels.unpersist()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"link components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_deals"))
-    return labels.join(sizes, "label").select(
-        *[F.col(f"deal.{k}").alias(k) for k in keys],
-        F.col("label").alias("component"),
-        F.col("component_deals").cast("bigint").alias("component_deals"),
-    )
+    ensure_checkpoint_dir(deals.sparkSession)
+    cited = (source_links(deals, keys).select(F.struct(*keys).alias("deal"), "url").where(F.col("url") != "")
+             .distinct().checkpoint())
+    first = cited.groupBy("deal").agg(F.min("url").alias("first"))
+    groups = connected_components(cited.join(first, "deal").select("first", "url"))
+    labels = first.join(groups, F.col("first") == F.col("node"), "left").select(
+        "deal", F.coalesce("component", "first").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_deals"))
+    return labels.join(sizes, "component").select(
+        *[F.col(f"deal.{k}").alias(k) for k in keys], "component", "component_deals")

@@ -24,10 +24,6 @@ from dealflow.operators.filters import valid_pattern
 from dealflow.operators.metrics import date_bounds, headline_metrics, month_of
 from dealflow.schema import DEAL_KEY, MODALITIES, SEARCH_COLS, modality_column
 
-# A settings table of at most this many searches is broadcast to every task;
-# expanded to months it stays within about a hundred thousand small rows.
-BROADCAST_SETTINGS_ROWS = 1_000
-
 
 def modality_mask(df: DataFrame) -> Column:
     """Bit ``i`` set when the report's flag for the i-th master modality is set
@@ -71,14 +67,6 @@ def saved_search_validation(searches: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_broadcast(df: DataFrame, rows_bound_source: DataFrame) -> DataFrame:
-    """Broadcast ``df`` when the settings table it comes from is small; the
-    row count of a settings table is a cheap, exact size check."""
-    if rows_bound_source.count() <= BROADCAST_SETTINGS_ROWS:
-        return F.broadcast(df)
-    return df
-
-
 def _resolved_searches(reports: DataFrame, searches: DataFrame) -> DataFrame:
     """Search settings with open date bounds filled from the data's bounds and
     the pattern and modality selection in evaluable form."""
@@ -111,7 +99,6 @@ def saved_search_results(reports: DataFrame, searches: DataFrame) -> DataFrame:
     months = runnable.select(
         "*", F.explode(F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH")))
         .alias("month"))
-    months = _maybe_broadcast(months, searches)
 
     keep = ["report_id", "entered_at", *DEAL_KEY, "score", "diseases", "source"]
     rows = reports.where(F.col("deal_date").isNotNull()).select(

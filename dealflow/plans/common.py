@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow.operators.clean import prepare_reports
 from dealflow.operators.consolidate import consolidate
 from dealflow.operators.filters import dated
+from dealflow.operators.views import latest_deals
 from dealflow.schema import DEAL_KEY
 from dealflow.sources.tables import REPORTS, read_table
 
@@ -48,3 +50,11 @@ def default_deals(spark: SparkSession, root: str, columns=None, score_order: str
                 seen.append(c)
         df = df.select(*seen)
     return consolidate(df, score_order=score_order, merge_links=merge_links)
+
+
+def newest_deals(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
+    """The ``n`` newest default deals with all their columns. They are found by
+    narrow columns first, so only their own reports are shuffled in full."""
+    newest = latest_deals(default_deals(spark, root, columns=["deal_ts"], merge_links=False), n).select(*DEAL_KEY)
+    rows = dated_reports(spark, root)
+    return consolidate(rows.join(F.broadcast(newest), list(DEAL_KEY), "left_semi").select(*rows.columns))

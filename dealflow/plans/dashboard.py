@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dealflow.operators import metrics as met
 from dealflow.operators import views as vw
-from dealflow.plans.common import default_deals, raw_reports
+from dealflow.plans.common import newest_deals, raw_reports
 from dealflow.plans.deals import query_deals_result
 from dealflow.operators.clean import prepare_reports
 from dealflow.session import work_folder
@@ -19,7 +19,7 @@ from dealflow.sources.sinks import export_csv, read_export, read_snapshot, write
 def export_latest_deals(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen newest default deals written as one dated CSV file, read
     back as text."""
-    path = export_csv(default_deals(spark, root), work_folder(spark, "export"))
+    path = export_csv(newest_deals(spark, root), work_folder(spark, "export"))
     return read_export(spark, path)
 
 

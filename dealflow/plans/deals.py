@@ -14,7 +14,7 @@ from dealflow.operators import filters as flt
 from dealflow.operators import metrics as met
 from dealflow.operators import views as vw
 from dealflow.operators.links import link_components
-from dealflow.plans.common import dated_reports, default_deals, reports
+from dealflow.plans.common import dated_reports, default_deals, reports, newest_deals
 from dealflow.schema import DEAL_KEY, DISPLAY_COLS, PREVIEW_COLS
 
 # The example dashboard query of the filter and query jobs.
@@ -253,7 +253,7 @@ def public_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_deals(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen newest default deals with all their columns."""
-    return vw.latest_deals(default_deals(spark, root))
+    return vw.latest_deals(newest_deals(spark, root))
 
 
 def deal_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -264,7 +264,8 @@ def deal_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def select_columns(spark: SparkSession, root: str) -> DataFrame:
     """Default deals projected onto the display columns."""
-    return vw.select_columns(default_deals(spark, root))
+    cols = [c for c in DISPLAY_COLS if c not in DEAL_KEY]
+    return vw.select_columns(default_deals(spark, root, columns=cols))
 
 
 def timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dealflow.session import work_folder
 from dealflow.sources import landing as land
 from dealflow.sources.tables import LANDED_FILES, read_table
+from dealflow.sources.versions import new_folder, publish, published
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
@@ -15,14 +16,22 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, files: DataFrame, out: str, fmt: str | None) -> DataFrame:
-    """Decode the landed files once, append the accepted records (of ``fmt``,
-    or all) to the raw report table at ``out``/records and put the rejected
-    files with their reasons at ``out``/quarantine. Returns the written
-    records."""
-    parsed = land.parse_landed(files if fmt is None else files.where(_format_is(fmt))).checkpoint()
-    land.rejected_files(parsed).write.mode("append").parquet(f"{out}/quarantine")
-    land.accepted_records(parsed, fmt).write.mode("append").parquet(f"{out}/records")
-    return spark.read.parquet(f"{out}/records")
+    """Decode the landed files that the raw report table at ``out`` doesn't
+    have yet, and add their records (of ``fmt``, or all) and the rejected files
+    with their reasons to it. Returns all its records. A file is known by its
+    path; a run that stops half-way adds nothing."""
+    if fmt is not None:
+        files = files.where(_format_is(fmt))
+    earlier = published(spark, out)
+    if earlier:
+        files = files.join(spark.read.parquet(*[f"{folder}/files" for folder in earlier]).select("path"), "path", "left_anti")
+    folder = new_folder(out)
+    parsed = land.parse_landed(files).checkpoint()
+    land.file_inventory(parsed).write.parquet(f"{folder}/files")
+    land.rejected_files(parsed).write.parquet(f"{folder}/quarantine")
+    land.accepted_records(parsed, fmt).write.parquet(f"{folder}/records")
+    publish(spark, folder)
+    return spark.read.parquet(*[f"{f}/records" for f in [*earlier, folder]])
 
 
 def _format_is(fmt: str):

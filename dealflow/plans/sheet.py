@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.operators import changes as chg
 from dealflow.plans.common import raw_reports, reports
-from dealflow.session import work_folder
-from dealflow.sources.sinks import read_snapshot, write_snapshot
+from dealflow.session import ensure_checkpoint_dir, work_folder
+from dealflow.sources import sinks
 from dealflow.sources.tables import CHANGES, read_table
 
 
@@ -32,8 +32,6 @@ def apply_report_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild the month-partitioned snapshot of cleaned reports in full and
-    read it back."""
-    path = work_folder(spark, "snapshot")
-    write_snapshot(reports(spark, root), path)
-    return read_snapshot(spark, path)
+    """Rebuild the session's month-partitioned snapshot of cleaned reports in
+    full and read it back."""
+    return sinks.refresh_snapshot(reports(spark, root), f"{ensure_checkpoint_dir(spark)}/report-snapshot")

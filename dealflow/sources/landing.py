@@ -64,4 +64,4 @@ def clean_records(records: DataFrame) -> DataFrame:
     rid = strip_ws("report_id")
     with_id = records.withColumn(
         "report_id", F.when(rid.rlike(r"^[+-]?[0-9]+$"), rid.try_cast("bigint")))
-    return prepare_reports(with_id, keep=("date_raw", "path"))
+    return prepare_reports(with_id, keep=("date_raw", "path", "record_no"))

@@ -12,6 +12,7 @@ from dealflow.operators.clean import strip_zero_width
 from dealflow.operators.metrics import month_of
 from dealflow.operators.views import latest_deals
 from dealflow.schema import EXPORT_HEADERS
+from dealflow.sources.versions import new_folder, publish, published
 
 
 def with_month(reports: DataFrame) -> DataFrame:
@@ -19,11 +20,9 @@ def with_month(reports: DataFrame) -> DataFrame:
     return reports.withColumn("month", month_of())
 
 
-def write_snapshot(reports: DataFrame, path: str, replace: bool = False) -> None:
+def write_snapshot(reports: DataFrame, path: str) -> None:
     """Write ``reports`` plus ``month`` as a complete snapshot at ``path``,
-    partitioned by month. Each refresh is a whole new table; ``replace``
-    lets a caller that owns ``path`` swap out the snapshot there, otherwise
-    existing data is never touched and the write fails instead.
+    partitioned by month. The write fails if there is data already.
 
     A ``REBALANCE(month)`` hint lets adaptive execution size the write tasks
     from the data: months are grouped into tasks of the advisory partition
@@ -31,8 +30,21 @@ def write_snapshot(reports: DataFrame, path: str, replace: bool = False) -> None
     neither tiny files nor one task per busy month result. Writing the table
     whole from the sheet makes a rerun after a failure give the same table.
     """
-    (with_month(reports).hint("rebalance", "month")
-     .write.mode("overwrite" if replace else "errorifexists").partitionBy("month").parquet(path))
+    with_month(reports).hint("rebalance", "month").write.partitionBy("month").parquet(path)
+
+
+def refresh_snapshot(reports: DataFrame, table: str) -> DataFrame:
+    """Put a new snapshot in the place of the one that ``table`` has, and
+    return it. Readers of the previous one aren't disturbed."""
+    folder = new_folder(table)
+    write_snapshot(reports, folder)
+    publish(reports.sparkSession, folder)
+    return current_snapshot(reports.sparkSession, table)
+
+
+def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The latest complete snapshot of a table that ``refresh_snapshot`` keeps."""
+    return read_snapshot(spark, published(spark, table)[-1])
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -66,24 +78,32 @@ def export_path(folder: str, run_date: _dt.date | None = None) -> str:
     return f"{folder.rstrip('/')}/deals_export_{run_date.isoformat()}.csv"
 
 
-def export_csv(deals: DataFrame, folder: str, n: int = 15, run_date: _dt.date | None = None,
-               replace: bool = False) -> str:
+def export_csv(deals: DataFrame, folder: str, n: int = 15, run_date: _dt.date | None = None) -> str:
     """Write the ``n`` newest rows of a result as one UTF-8 CSV file with a
     header row and every column (hidden ones too) under the standard
-    headers, zero-width spaces removed. Returns the export's location: a
-    folder named with the run date holding the single CSV part file.
+    headers, zero-width spaces removed. Returns the file, whose name carries
+    the run date.
 
     Only ``n`` rows reach the single writing task. An export already there
-    for the same day is kept (the write fails) unless ``replace`` is set.
+    for the same day is kept, and the write fails.
     """
     top = latest_deals(deals, n).drop("rank")
     text = _as_text(strip_zero_width(top))
     headed = text.select(*[F.col(c).alias(EXPORT_HEADERS.get(c, c)) for c in text.columns])
     path = export_path(folder, run_date)
-    (headed.coalesce(1).write.mode("overwrite" if replace else "errorifexists")
+    jvm = deals.sparkSession.sparkContext._jvm
+    target, staging = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, new_folder(folder)))
+    files = target.getFileSystem(deals.sparkSession._jsparkSession.sessionState().newHadoopConf())
+    if files.exists(target):
+        raise FileExistsError(path)
+    (headed.coalesce(1).write
      .option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("ignoreTrailingWhiteSpace", False).csv(staging.toString()))
+    part = files.globStatus(jvm.org.apache.hadoop.fs.Path(staging, "part-*"))[0].getPath()
+    if not files.rename(part, target):
+        raise OSError(f"could not move {part.toString()} to {path}")
+    files.delete(staging, True)
     return path
 
 

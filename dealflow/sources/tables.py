@@ -19,17 +19,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` under ``root``, spread over all cores."""
-    return spread(spark.read.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table whose scan has fewer splits than the cluster has cores
-    (a small file, or one written as a single row group) evenly over all
-    cores, so that the per-row cleaning work runs in parallel. Large tables
-    already scan in many splits and are left as they are, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str, tasks: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` under ``root``. ``tasks`` deals its rows out
+    to so many tasks, at the price of a shuffle, for a table stored in too few
+    row groups; by default each task reads its own split."""
+    df = spark.read.parquet(table_path(root, name))
+    return df if tasks is None else df.repartition(tasks)

@@ -7,16 +7,13 @@ where it stopped: no input row is lost or counted twice.
 
 * ``snapshot_stream``: sheet rows -> cleaned, month-partitioned snapshot.
   Stateless; the file sink commits each batch exactly once.
-* ``changes_stream``: change feed -> current sheet. The state store keeps the
-  winning change per report (latest ``changed_at``, then largest
-  ``change_id``), so a late or redelivered change can never undo a newer one;
-  each batch upserts the touched reports by rewriting only the hash buckets
-  of the sheet that hold them.
+* ``changes_stream``: change feed -> current sheet. Each batch adds its changes
+  to the table's log; the latest change of each report counts when it is read.
 * ``monthly_volume_stream`` / ``top_organizations_stream``: sheet rows ->
   deal counts. Deals are de-duplicated across the whole stream in the state
   store (late rows included, so no watermark drops them), then counted.
 
-State grows with the number of distinct deals or changed reports; on a
+State grows with the number of distinct deals; on a
 cluster use the RocksDB state store provider so state lives on local disk.
 """
 
@@ -24,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from dealflow.operators import changes as chg
 from dealflow.operators.clean import prepare_reports
@@ -34,6 +30,7 @@ from dealflow.operators.views import top_ranked
 from dealflow.schema import DEAL_KEY
 from dealflow.sources.sinks import with_month
 from dealflow.sources.tables import table_path
+from dealflow.sources.versions import new_folder, publish, published
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,74 +67,22 @@ def snapshot_stream(raw: DataFrame, target: str, checkpoint: str):
 
 # Change feed -------------------------------------------------------------------
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("report_id")), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str,
-                   buckets: int = 16):
-    """Merge a streamed change feed into the current sheet at
-    ``target``/current.
-
-    The current sheet is partitioned into ``buckets`` hash buckets of
-    report_id. The stream keeps each report's winning change in the state
-    store (latest ``changed_at``, then largest ``change_id``) and emits the
-    reports a micro-batch touched; the batch then rewrites only the buckets
-    holding those reports (dynamic partition overwrite): their untouched rows
-    plus the merged rows of the touched reports. Merging a report's winning
-    change into its starting row gives the same row however often it is
-    repeated, so a batch rerun after a failure, even one that stopped half-way
-    through its commit, leaves the same table. Choose ``buckets`` so that a
-    bucket holds around a gigabyte; rows are clustered by bucket before each
-    write, so a bucket is written by one task as one file. Changes of unknown kind go to
+def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str) -> None:
+    """Merge a streamed change feed into the sheet table at ``target``.
+
+    The table is the starting sheet, written once, and a log of changes that
+    each micro-batch adds to. ``current_sheet`` merges the two with the rule of
+    the batch merge, by which late or redelivered changes undo nothing. No batch
+    rewrites rows, and the file sink commits each batch once, so a stop at any
+    point neither loses nor repeats a change. Changes of unknown kind go to
     ``target``/quarantine.
     """
-    base_path, current_path = f"{target}/base", f"{target}/current"
-    if not _exists(spark, base_path):
-        (chg.latest_report_versions(sheet).withColumn("bucket", _bucket(buckets)).repartition("bucket")
-         .write.mode("errorifexists").partitionBy("bucket").parquet(base_path))
-    base = spark.read.parquet(base_path)
-    if not _exists(spark, current_path):
-        (base.withColumn("changed_at", F.lit(None).cast("timestamp_ntz")).repartition("bucket")
-         .write.mode("errorifexists").partitionBy("bucket").parquet(current_path))
-
-    kinds = changes.withColumn("kind", chg.change_kind())
-    order = F.struct(F.col("changed_at").alias("t"), F.col("change_id").alias("id"))
-    pick = F.struct("kind", "changed_at", "change_id", "row")
-    winners = (kinds.where(F.col("kind").isNotNull()).groupBy("report_id")
-               .agg(F.max_by(pick, order).alias("c"))
-               .select("report_id", "c.kind", "c.changed_at", "c.change_id", "c.row"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Stage the batch's winning changes once; every use below reads them.
-        staged_path = f"{target}/updates/batch={batch_id}"
-        batch.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        # The touched bucket numbers: at most ``buckets`` small integers.
-        touched_buckets = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-        if not touched_buckets:
-            return
-        in_touched = F.col("bucket").isin(touched_buckets)
-        touched = staged.select(F.col("report_id").alias("touched_id"))
-        previous = spark.read.parquet(current_path).where(in_touched)
-        start = base.where(in_touched)
-        start = start.join(touched, start["report_id"] == touched["touched_id"], "left_semi").drop("bucket")
-        merged = chg.apply_changes(start, staged.drop("bucket")).withColumn("bucket", _bucket(buckets))
-        kept = previous.join(touched, previous["report_id"] == touched["touched_id"], "left_anti")
-        # One writer per bucket, so each rewritten bucket is one file.
-        (kept.unionByName(merged).repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(current_path))
-
-    _run(winners.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    if not published(spark, f"{target}/start"):
+        start = new_folder(f"{target}/start")
+        chg.latest_report_versions(sheet).write.parquet(start)
+        publish(spark, start)
+    known = changes.where(chg.change_kind().isNotNull())
+    _run(known.writeStream.format("parquet").option("path", f"{target}/changes"), checkpoint)
     quarantine = (changes.where(chg.change_kind().isNull())
                   .select("change_id", "report_id", "change_kind", "changed_at",
                           F.lit("unknown_change_kind").alias("reason")))
@@ -146,7 +91,8 @@ def changes_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, ta
 
 def current_sheet(spark: SparkSession, target: str) -> DataFrame:
     """The current sheet kept by ``changes_stream``."""
-    return spark.read.parquet(f"{target}/current").drop("bucket")
+    start = spark.read.parquet(published(spark, f"{target}/start")[-1])
+    return chg.apply_changes(start, chg.latest_changes(spark.read.parquet(f"{target}/changes")))
 
 
 # Running counts --------------------------------------------------------------

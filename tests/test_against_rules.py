@@ -290,6 +290,9 @@ def test_timeline(spark, root, raw):
                                       merge_links=False)
     ordered = sorted(deal_rows, key=lambda r: (r["deal_ts"], r["report_id"], r["entered_at"]))
     want = [(i + 1, r["deal_ts"], r["score"], r["deal_type"], r["title"], r["partner_a"], r["partner_b"],
-             brute.wrap(r["summary"])) for i, r in enumerate(ordered)]
+             ) for i, r in enumerate(ordered)]
     got = sorted(tuple(r) for r in deals.timeline(spark, root).collect())
-    assert got == want
+    assert [r[:-1] for r in got] == want
+    for r, deal in zip(got, ordered):
+        text = deal["summary"]
+        assert brute.wrapped_well(text[:300] + "..." * (len(text) > 300), r[-1])

@@ -10,12 +10,12 @@ from dealflow.plans import deals
 
 
 def test_amount_text(spark):
-    texts = ["$50M", "US$ 45 million", "CHF 60M", "£18m", "€30M", "¥2.1B", "$1,200k", " $5M ",
+    texts = ["$50M", "US$ 45 million", "CHF 60M", "£18m", "€30M", "¥2.1B", "$1,200k", " $5M ", "€2,5M",
              "undisclosed", "up to $300M", "$5 per share", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [(r[0], r[1]) for r in df.select(currency("v"), amount("v")).collect()]
     assert got == [("USD", 50e6), ("USD", 45e6), ("CHF", 60e6), ("GBP", 18e6), ("EUR", 30e6), ("JPY", 2.1e9),
-                   ("USD", 1.2e6), ("USD", 5e6), (None, None), (None, None), (None, None), (None, None),
+                   ("USD", 1.2e6), ("USD", 5e6), ("EUR", 2.5e6), (None, None), (None, None), (None, None), (None, None),
                    (None, None)]
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import textwrap
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import brute
 from dealflow import functions as fn
 from dealflow.operators import clean, consolidate as cons, filters as flt, metrics as met, views as vw
+from dealflow.operators.links import link_components
 from dealflow.plans.deals import query_deals_result
 from dealflow.schema import NA_TOKENS
 
@@ -176,8 +177,22 @@ def test_rounding_edge_values(spark):
     assert got == [round(v, 1) for v in values]
 
 
-def test_wrap_matches_textwrap(spark):
-    texts = ["a-b " * 40, "word " * 70 + "end", "hyphen-ated-words-in-a-row " * 5]
+def test_wrapped_lines_fit_and_keep_the_text(spark):
+    texts = ["a-b " * 40, "word " * 70 + "end", "hyphen-ated-words-in-a-row " * 5, "  two\n\nlines\t", "$1 -- " * 30]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string")
            .select(fn.wrap_lines("t")).collect()]
-    assert got == ["<br>".join(textwrap.wrap(t, 50)) for t in texts]
+    assert all(map(brute.wrapped_well, texts, got)), got
+
+
+def test_raw_sheet_headers_and_typed_columns(spark):
+    raw = spark.createDataFrame([(1, "2024-01-05", True, 0, 7), (2, "2024-01-05", False, 3, 0)],
+                                "ID bigint, Date string, `CAR-T` boolean, Headcount int, Score int")
+    reports = clean.prepare_reports(raw)
+    assert [r["report_id"] for r in flt.filter_modalities(reports, ["CAR-T"]).collect()] == [1]
+    assert [(r["Headcount"], r["score"]) for r in reports.sort("report_id").collect()] == [("", "7"), ("3", "")]
+
+
+def test_long_chain_of_shared_links(spark):
+    chain = spark.range(2000).selectExpr("id AS deal", "concat('u', id, ' | u', id + 1) AS sources_all", "'' AS source")
+    groups = link_components(chain, keys=["deal"]).select("component", "component_deals").distinct().collect()
+    assert [tuple(g) for g in groups] == [("u0", 2000)]

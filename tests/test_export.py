@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealflow.operators.views import latest_deals
@@ -17,9 +18,10 @@ def test_export_round_trip(spark, sf001, scratch):
     deals = default_deals(spark, sf001)
     path = export_csv(deals, scratch, run_date=dt.date(2026, 1, 2))
     assert path == export_path(scratch, dt.date(2026, 1, 2)) and "2026-01-02" in path
-    parts = [f for f in os.listdir(path) if f.endswith(".csv")]
-    assert len(parts) == 1
-    with open(os.path.join(path, parts[0]), encoding="utf-8") as fh:
+    assert [f for f in os.listdir(scratch) if not f.startswith(".")] == [os.path.basename(path)]
+    with pytest.raises(FileExistsError):
+        export_csv(deals, scratch, run_date=dt.date(2026, 1, 2))
+    with open(path, encoding="utf-8") as fh:
         header = fh.readline()
     assert header.startswith("ID,Date,Date_Obj,Filter_Date,Title,Summary,Partner A,Partner B")
 

@@ -4,6 +4,7 @@ from its checkpoint in between, and the final table equals the batch result."""
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from dealflow.operators.filters import dated
 from dealflow.operators.consolidate import consolidate
 from dealflow.operators.metrics import monthly_volume
 from dealflow.operators.views import top_counts
-from dealflow.sources.sinks import with_month
+from dealflow.plans.landing import ingest_csv_exports, ingest_exports
+from dealflow.sources.sinks import current_snapshot, refresh_snapshot, with_month
 from dealflow.sources.tables import read_table
 from dealflow.streaming import jobs
 
@@ -80,3 +82,41 @@ def test_change_feed_survives_restart_and_late_changes(spark, sf001, scratch):
     assert bag(got.select(*want.columns)) == bag(want)
     quarantined = spark.read.parquet(f"{target}/quarantine").select("change_id").distinct().count()
     assert quarantined == chg.quarantined_changes(changes).count()
+
+
+def test_change_feed_repeats_a_batch_that_was_not_committed(spark, sf001, scratch):
+    sheet, changes = (read_table(spark, sf001, name) for name in ("deal_reports", "report_changes"))
+    for part in range(PARTS):
+        arrive(changes, f"{scratch}/changes", part, "change_id")
+
+    def run():
+        jobs.changes_stream(spark, sheet, jobs.read_stream(spark, f"{scratch}/changes", 1), f"{scratch}/sheet", f"{scratch}/ck")
+
+    run()
+    # As after a stop between writing the last batch's files and committing them.
+    last = max(int(p.name) for p in Path(f"{scratch}/ck/commits").iterdir() if p.name.isdigit())
+    for log in ("ck/commits", "sheet/changes/_spark_metadata"):
+        Path(f"{scratch}/{log}/{last}").unlink()
+        Path(f"{scratch}/{log}/.{last}.crc").unlink(missing_ok=True)
+    want = chg.apply_report_changes(sheet, changes)
+    assert bag(jobs.current_sheet(spark, f"{scratch}/sheet").select(*want.columns)) != bag(want)
+    run()
+    assert bag(jobs.current_sheet(spark, f"{scratch}/sheet").select(*want.columns)) == bag(want)
+
+
+def test_refresh_replaces_the_snapshot(spark, sf001, scratch):
+    reports = prepare_reports(read_table(spark, sf001, "deal_reports"))
+    refresh_snapshot(reports, f"{scratch}/snapshot")
+    edited = reports.where("report_id % 2 = 0").withColumn("title", F.lit("edited"))
+    refresh_snapshot(edited, f"{scratch}/snapshot")
+    now = current_snapshot(spark, f"{scratch}/snapshot")
+    assert bag(now.select(*edited.columns)) == bag(edited)
+
+
+def test_second_ingest_adds_only_new_files(spark, sf001, scratch):
+    files = read_table(spark, sf001, "source_files")
+    half = files.where(F.pmod(F.xxhash64("path"), F.lit(2)) == 0)
+    first = ingest_exports(spark, half, scratch, "csv").count()
+    assert ingest_exports(spark, half, scratch, "csv").count() == first
+    whole = ingest_exports(spark, files, scratch, "csv")
+    assert bag(whole) == bag(ingest_csv_exports(spark, sf001))
