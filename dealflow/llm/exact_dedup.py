@@ -39,9 +39,25 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The documents, all columns, without the rows that are copies of a kept one."""
-    dropped = exact_duplicates(docs, id_col, text_col, keep).where(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of each distinct text, with all its columns: the one with the
+    smallest or largest id.
+
+    A null text equals an empty one. Rows without an id stay only if no copy
+    has one. Among rows that share the text and the id, a hash of their other
+    columns decides, so repeated rows leave one. An id that comes with several
+    texts keeps a row for each."""
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(F.col(text_col).isNull().alias("no_text"), F.struct(*others).alias("others"))
+    has_id, tie = F.col(id_col).isNotNull(), F.xxhash64(*others)
+    if keep == "smallest":
+        kept = F.min_by(row, F.struct(~has_id, F.col(id_col), tie))
+    else:
+        kept = F.max_by(row, F.struct(has_id, F.col(id_col), tie))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.groupBy(F.md5(text).alias("_hash"), text.alias("_text")).agg(kept.alias("_row"))
+    return texts.select(*[
+        F.when(~F.col("_row.no_text"), F.col("_text")).alias(c) if c == text_col else F.col("_row.others")[c].alias(c)
+        for c in docs.columns])
 
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -12,13 +12,17 @@ of each source's random order and shuffles its documents locally.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BINS = 4096
+# Shards and sorting bins grow in number with the words, so that each fits a task.
+SHARD_WORDS = 1 << 27
+BIN_WORDS = 1 << 24
 
 
 def word_count(text) -> Column:
@@ -73,23 +77,31 @@ def source_targets(docs: DataFrame, weights: Sequence[float], source_col: str =
     return docs.sparkSession.createDataFrame(rows, "source string, number int, source_size bigint, target double")
 
 
-def mix_sources(docs: DataFrame, targets: DataFrame, shards: int = 64, blocks_per_shard: int = 256, seed: int = 7,
+def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None, blocks_per_shard: int = 256, seed: int = 7,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """The mix: whole documents, repeated as often as they are taken, with
     their ``words`` and ``shard``. Rows come clustered by shard in a random order.
 
-    A source's words end within half a document of its target. Documents come
+    By default there are 64 shards, or more so that none has over
+    ``SHARD_WORDS`` words. A source's words end within half a document of its target. Documents come
     once before any comes twice. The same input and seed give the same mix.
     Null texts have no words and may be taken or not; columns named words or
     shard are replaced. An empty table gives an empty mix."""
-    spark = docs.sparkSession
-    quotas = targets.sort("number").collect()
-    block = max(1, round(sum(r["target"] for r in quotas) / (shards * blocks_per_shard)))
-    dealt = deal_blocks([-(-int(r["target"]) // block) for r in quotas], shards, seed)
+    sources = targets.sort("number").collect()
+    total = sum(r["target"] for r in sources)
+    shards = shards or max(64, ceil(total / SHARD_WORDS))
+    block = max(1, round(total / (shards * blocks_per_shard)))
     # A shard's blocks of a source follow those of the shards before it.
-    owners = [(source, number, shard) for source, column in enumerate(dealt.T)
-              for number, shard in enumerate(np.repeat(np.arange(shards), column).tolist())]
-    owners = spark.createDataFrame(owners or [(-1, 0, 0)], "_source int, _block bigint, shard int")
+    ends = np.cumsum(deal_blocks([ceil(r["target"] / block) for r in sources], shards, seed), axis=0)
+    bin_bits = max(12, (max([r["source_size"] for r in sources], default=0) // BIN_WORDS).bit_length())
+
+    @F.arrow_udf("int")
+    def owner(source: pa.Array, number: pa.Array) -> pa.Array:
+        source, number = np.asarray(source), np.asarray(number)
+        shard = np.zeros(len(source), np.int32)
+        for i in np.unique(source):
+            shard[source == i] = np.searchsorted(ends[:, i], number[source == i], side="right")
+        return pa.array(shard)
 
     known = targets.select(F.col("source").alias("_name"), F.col("number").alias("_source"),
                            F.col("source_size").alias("_whole"), F.col("target").alias("_target"))
@@ -97,7 +109,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int = 64, blocks_pe
         docs.join(F.broadcast(known), F.col(source_col).eqNullSafe(F.col("_name"))).drop("_name", "words", "shard")
         .withColumn("words", word_count(text_col))
         .withColumn("_order", F.xxhash64(F.col(id_col), F.lit(seed)))
-        .withColumn("_bin", F.shiftrightunsigned("_order", 52))
+        .withColumn("_bin", F.shiftrightunsigned("_order", 64 - bin_bits))
     )
     # Words before a document in its source's order: those of lower bins, by a
     # small table of bins, and those before it in its own.
@@ -109,7 +121,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int = 64, blocks_pe
     middle = F.col("_before") + F.col("_upto") - F.col("words") / 2
     taken = placed.withColumn("_round", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn(
         "_middle", middle + F.col("_round") * F.col("_whole")).where(F.col("_middle") < F.col("_target"))
-    mixed = taken.withColumn("_block", F.floor(F.col("_middle") / block)).join(F.broadcast(owners), ["_source", "_block"])
+    mixed = taken.withColumn("shard", owner("_source", F.floor(F.col("_middle") / block)))
     return (
         mixed.repartition("shard").sortWithinPartitions("shard", F.xxhash64("_order", "_round"))
         .select(*[c for c in docs.columns if c not in ("words", "shard")], "words", "shard")

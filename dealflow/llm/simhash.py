@@ -102,6 +102,21 @@ def _links_by_midpoint(fingerprints: DataFrame, distance: int) -> DataFrame:
     return met.where(F.col("a").isNotNull() & (F.size("all") > 1)).select("a", F.explode("all").alias("b")).where("a != b")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, distance: int, blocks: int) -> DataFrame:
+    """Per document its ``id``, ``h`` (a hash that tells texts with one id
+    apart), fingerprint ``f`` and ``first``: the id and hash of its group's first
+    document. Null ids come last."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"),
+                       simhash(F.col(text_col), shingle_words).alias("f")).checkpoint()
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "h")
+    texts = rows.groupBy("f").agg(F.min(first).alias("own_first")).checkpoint()
+    groups = connected_components(near_links(texts.select("f"), distance, blocks)).withColumnRenamed("node", "f")
+    grouped = texts.join(groups, "f", "left").withColumn("component", F.coalesce("component", "f"))
+    firsts = grouped.groupBy("component").agg(F.min("own_first").alias("first"))
+    return rows.join(grouped.join(firsts, "component").select("f", "first"), "f")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                     distance: int = 3, blocks: int = 6) -> DataFrame:
     """One row per document: its id, ``fingerprint`` (16 hex digits) and
@@ -110,26 +125,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null, empty and blank texts have fingerprint zero and are linked like any
     other. Repeated rows give repeated rows. A null id never names a group
     unless the group has no other. Other columns are ignored."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("f")).checkpoint()
-    texts = rows.groupBy("f").agg(F.min("id").alias("first_id")).checkpoint()
-    groups = connected_components(near_links(texts.select("f"), distance, blocks)).withColumnRenamed("node", "f")
-    grouped = texts.join(groups, "f", "left").withColumn("component", F.coalesce("component", "f"))
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "component").select("f", "component_id")
-    return rows.join(named, "f").select(
+    return _grouped(docs, id_col, text_col, shingle_words, distance, blocks).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("f"), 16, "0")).alias("fingerprint"),
-        "component_id",
+        F.col("first.id").alias("component_id"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                         distance: int = 3, blocks: int = 6) -> DataFrame:
     """The documents, all columns, with only the smallest id of each group of
-    near duplicates."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    dropped = found.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    near duplicates. Of several texts with that id, one stays; rows that repeat
+    both id and text share their fate."""
+    found = _grouped(docs, id_col, text_col, shingle_words, distance, blocks)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h") == F.col("first.h"))
+    dropped = found.where(~stays).select("id", "h")
+    same = docs[id_col].eqNullSafe(dropped["id"]) & (F.xxhash64(docs[text_col]) == dropped["h"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

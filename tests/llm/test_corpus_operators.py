@@ -49,6 +49,17 @@ def test_exact_duplicates_match_sql(spark, odd, docs, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_dropping_copies_keeps_every_text(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (2, "a", "y"), (2, "a", "y"), (None, "a", "z"), (None, "c", None), (3, None, "x"), (4, "", "x")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, _text string")
+    kept = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert kept(exact_dedup.drop_exact_duplicates(frame)) == sorted([(1, "a", "x"), (1, "b", "x"), (None, "c", None), (3, None, "x")], key=str)
+    assert kept(exact_dedup.drop_exact_duplicates(frame, keep="largest")) == sorted([(1, "b", "x"), (2, "a", "y"), (None, "c", None), (4, "", "x")], key=str)
+    near = [(1, BASE, "x"), (1, "other words here", "x"), (2, BASE + " more", "x"), (None, BASE, "x"), (None, "and others there", None)]
+    frame = spark.createDataFrame(near, "doc_id bigint, text string, h string")
+    assert kept(simhash.drop_near_duplicates(frame)) == sorted([near[0], near[1], near[4]], key=str)
+
+
 def test_nearest_embeddings_match_sql(spark, odd):
     found = top_k.nearest_embeddings(spark, odd).collect()
     assert sorted(map(tuple, found)) == sorted(expected(top_k.NEAREST_EMBEDDINGS_SQL, odd, "embeddings"))
@@ -137,6 +148,9 @@ def test_mix(docs, none):
     targets = mixing.source_targets(docs, (5, 2, 1))
     mixed = [sorted(map(str, mixing.mix_sources(docs, targets).collect())) for _ in range(2)]
     assert mixed[0] == mixed[1] and mixed[0]
+    taken = mixing.mix_sources(docs, targets, shards=5).groupBy("source").agg({"words": "sum"}).toDF("source", "words").collect()
+    wanted = {r.source: r.target for r in targets.collect()}
+    assert all(abs(r.words - wanted[r.source]) <= 9000 for r in taken)
     assert mixing.mix_sources(none, mixing.source_targets(none, (1,))).count() == 0
 
 
