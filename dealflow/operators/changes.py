@@ -8,7 +8,7 @@ sheet and changes is one outer join on report_id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions import strip_ws
@@ -114,3 +114,26 @@ def apply_report_changes(sheet: DataFrame, changes: DataFrame) -> DataFrame:
     """The current sheet after the change feed: latest version of every
     sheet ID, with each report's latest valid change applied."""
     return apply_changes(latest_report_versions(sheet), latest_changes(changes))
+
+
+def report_history(sheet: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every report: its row in the sheet and one for each
+    upsert, numbered in time order, with ``changed_at`` and ``valid_to``, between
+    which it holds. A delete ends a version without starting one. Of several
+    changes of a report at one moment, the last delivered counts.
+
+    Only IDs, times and the changes themselves are put in order; the wide sheet
+    rows are joined afterwards."""
+    base = latest_report_versions(sheet)
+    valid = changes.withColumn("kind", change_kind()).where(F.col("kind").isNotNull())
+    events = valid.groupBy("report_id", "changed_at").agg(F.max_by(F.struct("kind", "row"), "change_id").alias("e")).select(
+        "report_id", "changed_at", "e.kind", "e.row")
+    events = base.select("report_id").withColumn("kind", F.lit("sheet")).unionByName(events, allowMissingColumns=True)
+    in_time = Window.partitionBy("report_id").orderBy(F.col("changed_at").asc_nulls_first())
+    versions = events.withColumns({
+        "valid_to": F.lead("changed_at").over(in_time),
+        "version": F.sum((F.col("kind") != DELETE_KIND).cast("bigint")).over(in_time),
+    }).where(F.col("kind") != DELETE_KIND)
+    joined = versions.alias("c").join(base.alias("b"), F.col("b.report_id") == F.col("c.report_id"), "left")
+    return joined.select(*_merged_columns(base), "valid_to", "version").select(
+        "report_id", "version", *[c for c in base.columns if c != "report_id"], "changed_at", "valid_to")

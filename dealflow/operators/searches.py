@@ -157,3 +157,14 @@ def saved_search_kpis(reports: DataFrame, searches: DataFrame) -> DataFrame:
         F.coalesce(F.col("most_active"), F.lit("N/A")).alias("most_active"),
         F.coalesce(F.col("key_area"), F.lit("N/A")).alias("key_area"),
     )
+
+
+def saved_search_alerts(before: DataFrame, after: DataFrame, searches: DataFrame) -> DataFrame:
+    """Deals that each saved search finds in only one of two states of the
+    prepared reports: ``added`` if only after, ``removed`` if only before."""
+    key = ["search_id", *DEAL_KEY]
+    found = saved_search_results(before, searches).select(*key, F.lit(False).alias("now")).unionByName(
+        saved_search_results(after, searches).select(*key, F.lit(True).alias("now")))
+    states = found.groupBy(*key).agg(F.bool_or("now").alias("is_in"), F.bool_and("now").alias("is_new"))
+    return states.where(F.col("is_in") == F.col("is_new")).select(
+        *key, F.when(F.col("is_in"), F.lit("added")).otherwise(F.lit("removed")).alias("alert"))

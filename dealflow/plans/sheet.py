@@ -31,6 +31,15 @@ def apply_report_changes(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes(spark, raw_reports(spark, root), changes, work_folder(spark, "current-sheet"))
 
 
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every report, to show the sheet as it stood at any time.
+    Changes of unknown kind are written beside it."""
+    changes, out = read_table(spark, root, CHANGES), work_folder(spark, "report-history")
+    chg.quarantined_changes(changes).write.parquet(f"{out}/quarantine")
+    chg.report_history(raw_reports(spark, root), changes).write.parquet(f"{out}/versions")
+    return spark.read.parquet(f"{out}/versions")
+
+
 def refresh_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the session's month-partitioned snapshot of cleaned reports in
     full and read it back."""

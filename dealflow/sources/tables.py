@@ -1,7 +1,7 @@
 """Reading the stored tables of a deal-report warehouse.
 
 A warehouse root holds one Parquet table per name (``deal_reports``,
-``report_changes``, ``source_files``, ``saved_searches``). Reads are lazy, so
+``report_changes``, ``source_files``, ``saved_searches``, ``exchange_rates``). Reads are lazy, so
 Catalyst prunes columns and pushes filters into the scans.
 """
 
@@ -13,6 +13,7 @@ REPORTS = "deal_reports"
 CHANGES = "report_changes"
 LANDED_FILES = "source_files"
 SAVED_SEARCHES = "saved_searches"
+EXCHANGE_RATES = "exchange_rates"
 
 
 def table_path(root: str, name: str) -> str:
