@@ -116,7 +116,7 @@ def _word_encoder(tokenizer_json: bytes) -> Cache:
             return words[word.lower()]
         return np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
-    words = Cache(ids_of)
+    words = Cache(ids_of, limit=400_000)
     return words
 
 
