@@ -1,10 +1,11 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
 A logistic regression over sparse word n-grams names the licence family of a
-paragraph, or says that it is none. It learns from short notices of each family
+passage, or says that it is none. It learns from short notices of each family
 in changing company and from ordinary paragraphs, and a temperature fitted on
 paragraphs that it hasn't seen makes its probabilities honest. A family counts
-only if the paragraph also holds most of one of its notices' word pairs.
+only if the passage also holds most of one of its notices' word pairs. Passages
+may be wrapped over any lines of a paragraph.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -100,33 +102,101 @@ def learn_licenses(paragraphs: list[str], seed: int = 5) -> LicenseModel:
     return LicenseModel(families, index, w, float(min(loss, key=loss.get)))
 
 
+def _passages(hits: dict[int, tuple[str, str]], lines: list[int], least: int, reach: int) -> Iterator[tuple[int, int, int]]:
+    """Where a notice stands in a paragraph: first word, last word and how many
+    of its word pairs are there, at least ``least``. ``hits``: the notice's pairs
+    by the place of their first word; ``lines``: each word's line. A line that
+    holds enough stands alone, other passages are at most ``reach`` words long."""
+    by_line: dict[int, dict[tuple[str, str], int]] = {}
+    for at, pair in hits.items():
+        by_line.setdefault(lines[at], {})[pair] = at
+    held: dict[tuple[str, str], int] = {}
+    for own in [*by_line.values(), {}]:
+        start, last = min(own.values(), default=0), max(held.values(), default=0)
+        goes_on = bool(own) and start == last + 1 and not own.keys() <= held.keys()
+        if len(held) >= least and not goes_on:
+            places = sorted(held.values())
+            # Common pairs on lines around the notice aren't part of it.
+            for end, beside in ((0, 1), (-1, -2)):
+                while len(places) > least and abs(places[end] - places[beside]) > 1 and lines[places[end]] != lines[places[beside]]:
+                    places.pop(end)
+            yield places[0], places[-1] + 1, len(places)
+            held = {}
+        if len(own) >= least and not goes_on:
+            held = {}
+        held = {pair: at for pair, at in held.items() if start - at < reach} | own
+
+
+def _paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
+    """Lower-case words and their line numbers, for each group of lines without
+    a blank one between them. Comment marks alone leave a line blank."""
+    words: list[str] = []
+    lines: list[int] = []
+    for number, line in enumerate(text.split("\n")):
+        if found := WORDS.findall(line.lower()):
+            words += found
+            lines += [number] * len(found)
+        elif words:
+            yield words, lines
+            words, lines = [], []
+    if words:
+        yield words, lines
+
+
 def find_licenses(docs: DataFrame, model: LicenseModel, least: float = 0.5, overlap: float = 0.7,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each paragraph (line) that gives a licence: ``doc_id``,
-    ``paragraph`` from 0, ``family``, ``probability``, ``overlap`` (the share of
-    the closest notice's word pairs that it holds) and ``notice``, its text.
+    """One row for each passage that gives a licence: ``doc_id``, ``paragraph``
+    (the number of its first line, from 0), ``family``, ``probability``,
+    ``overlap`` (the share of the closest notice's word pairs that it holds) and
+    ``notice``, the text of its lines.
 
-    Texts are read whole. Null and empty texts have no paragraphs; repeated
+    Texts are read whole. Null and empty texts have no passages; repeated
     rows give repeated findings; other columns are ignored."""
-    notices = {family: [_pairs(n) for n in texts] for family, texts in NOTICES.items()}
+    notices = [(family, {tuple(p.split(" ")) for p in _pairs(n)}, len(WORDS.findall(n))) for family, texts in NOTICES.items() for n in texts]
+    holders: dict[tuple[str, str], list[int]] = {}
+    for i, (_, pairs, _) in enumerate(notices):
+        for pair in pairs:
+            holders.setdefault(pair, []).append(i)
     # A notice shares word pairs with its template, so other paragraphs needn't be scored.
     telling = re.compile("|".join(sorted({re.escape(w) for texts in NOTICES.values() for n in texts for w in WORDS.findall(n.lower()) if len(w) > 6}
                                          | {"cc by", "license", "mit", "gnu"})))
 
+    def known(words: list[str], lines: list[int]) -> list[tuple[int, int, str, float, float]]:
+        """First and last line, family, probability and overlap."""
+        hits: dict[int, dict[int, tuple[str, str]]] = {}
+        for at, pair in enumerate(zip(words, words[1:])):
+            if pair in holders:
+                for i in holders[pair]:
+                    hits.setdefault(i, {})[at] = pair
+        found = []
+        for i, places in hits.items():
+            family, pairs, length = notices[i]
+            enough = ceil(overlap * len(pairs) - 1e-9)
+            if len(places) < enough:
+                continue
+            for first, last, shared in _passages(places, lines, enough, 2 * length):
+                chances = model.probabilities(ngrams(" ".join(words[first:last + 1])))
+                if model.families[int(chances.argmax())] == family and chances.max() >= least:
+                    found.append((lines[first], lines[last], family, float(chances.max()), shared / len(pairs)))
+        # Notices of one family that share a line are one finding.
+        merged: list[tuple[int, int, str, float, float]] = []
+        for row in sorted(found, key=lambda r: (r[2], r[0], r[1])):
+            if merged and merged[-1][2] == row[2] and row[0] <= merged[-1][1]:
+                old = merged.pop()
+                row = (old[0], max(old[1], row[1]), row[2], max(old[3], row[3]), max(old[4], row[4]))
+            merged.append(row)
+        return sorted(merged)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
-                for number, line in enumerate((text.as_py() or "").split("\n")):
-                    if not telling.search(line.lower()):
-                        continue
-                    chances = model.probabilities(ngrams(line))
-                    family = model.families[int(chances.argmax())]
-                    if family == NONE or chances.max() < least:
+                text = text.as_py() or ""
+                for words, lines in _paragraphs(text):
+                    if not telling.search(" ".join(words)):
                         continue
-                    shared = max(len(n & _pairs(line)) / len(n) for n in notices[family])
-                    if shared >= overlap:
-                        rows.append((doc_id, number, family, float(chances.max()), shared, line))
+                    for first, last, *found in known(words, lines):
+                        rows.append((doc_id, first, *found, "\n".join(text.split("\n")[first:last + 1])))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

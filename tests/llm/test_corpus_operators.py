@@ -175,3 +175,15 @@ def test_license_notices(spark, none):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert sorted((r.doc_id, r.paragraph, r.family) for r in licenses.find_licenses(frame, model).collect()) == [(0, 1, "mit"), (4, 0, "cc-by-nc")]
     assert licenses.find_licenses(none, model).count() == 0
+
+
+def test_wrapped_license_notices(spark):
+    model = licenses.learn_licenses(["An ordinary paragraph about the weather.", "Another one about trains."])
+    header = ("# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation.")
+    texts = [f"Of the weather.\n{header}\nOf the trains.", "Released\nunder the\nMIT License.\nReleased under the MIT License.",
+             "Released under\n\nthe weather."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.paragraph, r.family, r.notice) for r in licenses.find_licenses(frame, model).collect())
+    assert found == [(0, 1, "gpl", "\n".join(header.split("\n")[:2])), (1, 0, "mit", "Released\nunder the\nMIT License."),
+                     (1, 3, "mit", "Released under the MIT License.")]
