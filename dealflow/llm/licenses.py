@@ -5,7 +5,8 @@ passage, or says that it is none. It learns from short notices of each family
 in changing company and from ordinary paragraphs, and a temperature fitted on
 paragraphs that it hasn't seen makes its probabilities honest. A family counts
 only if the passage also holds most of one of its notices' word pairs. Passages
-may be wrapped over any lines of a paragraph.
+may be wrapped over any lines of a paragraph. Other wording that gives a licence
+is reported as unknown.
 """
 
 from __future__ import annotations
@@ -22,19 +23,56 @@ from pyspark.sql import functions as F
 
 # Customary short notices of licence families.
 NOTICES = {
-    "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "You may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+             "You should have received a copy of the GNU Affero General Public License along with this program."],
+    "apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache 2.0 License.",
+                   "You may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org",
+                   "software distributed under the License is distributed on an AS IS BASIS"],
+    "artistic": ["Licensed under the Artistic License 2.0.", "under the terms of the Artistic License"],
     "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "Licensed under the BSD License."],
+            "Licensed under the BSD License.", "Licensed under the BSD 3-Clause License."],
+    "bsl": ["Distributed under the Boost Software License, Version 1.0."],
     "cc-by": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.",
+                    "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.",
+                    "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.",
+                 "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-sa": ["Licensed under CC BY-SA 4.0.",
+                 "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc0": ["Released under CC0 1.0.", "has waived all copyright and related or neighboring rights to this work",
+            "Released under the Creative Commons Zero 1.0 Universal Public Domain Dedication."],
+    "epl": ["made available under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+            "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+            "You should have received a copy of the GNU General Public License along with this program."],
+    "isc": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "Released under the ISC License."],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+             "You should have received a copy of the GNU Lesser General Public License along with this library."],
     "mit": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+            "Licensed under the Mozilla Public License 2.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain.", "Released under the Unlicense."],
+    "wtfpl": ["under the terms of the Do What The Fuck You Want To Public License"],
+    "zlib": ["This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable",
+             "Released under the zlib License."],
 }
+# A line of this kind names its licences by identifiers; families by how those start, longest first.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*[\w.+:-]+\)*)*)", re.IGNORECASE)
+SPDX_FAMILIES = sorted([*NOTICES, "0bsd"], key=len, reverse=True)
+UNKNOWN = "unknown"
+# Wording that gives a licence, whichever it is, in lower-case words.
+GRANT = re.compile(
+    r"\b(?:licen[sc]ed under|under (?:\w+ ){0,10}?\w*licen[sc]es?|permission (?:\w+ ){0,20}?(?:hereby|is) granted"
+    r"|redistribut\w+ (?:\w+ ){0,16}?(?:permitted|allowed)|may (?:\w+ ){0,8}?redistribute|(?:in|into|to) the public domain"
+    r"|sous (?:\w+ ){0,3}?licence|lizenziert unter|unter (?:\w+ ){0,10}?\w*lizenz|bajo (?:\w+ ){0,3}?licencia)\b")
 # Sentences that share words with notices and grant nothing.
 OTHER = ["The company licensed the technology for an upfront payment.", "All rights reserved.",
          "He lost his driving license in version two of the story.", "A license is required to fish here.",
@@ -107,11 +145,13 @@ def _passages(hits: dict[int, tuple[str, str]], lines: list[int], least: int, re
     of its word pairs are there, at least ``least``. ``hits``: the notice's pairs
     by the place of their first word; ``lines``: each word's line. A line that
     holds enough stands alone, other passages are at most ``reach`` words long."""
-    by_line: dict[int, dict[tuple[str, str], int]] = {}
-    for at, pair in hits.items():
-        by_line.setdefault(lines[at], {})[pair] = at
+    by_line: dict[int, list[int]] = {}
+    for at in hits:
+        by_line.setdefault(lines[at], []).append(at)
     held: dict[tuple[str, str], int] = {}
-    for own in [*by_line.values(), {}]:
+    for here in [*by_line.values(), []]:
+        # Of a pair that a line repeats, the one amid the others counts.
+        own = {hits[at]: at for at in sorted(here, key=lambda at: -abs(at - here[len(here) // 2]))}
         start, last = min(own.values(), default=0), max(held.values(), default=0)
         goes_on = bool(own) and start == last + 1 and not own.keys() <= held.keys()
         if len(held) >= least and not goes_on:
@@ -127,6 +167,13 @@ def _passages(hits: dict[int, tuple[str, str]], lines: list[int], least: int, re
         held = {pair: at for pair, at in held.items() if start - at < reach} | own
 
 
+def _identifiers(expression: str) -> set[str]:
+    """Families of the licences that an SPDX expression names."""
+    names = re.sub(r"\bwith\s+\S+|[()]", " ", expression.lower()).split()
+    return {next((f for f in SPDX_FAMILIES if re.match(re.escape(f) + r"(?![a-z0-9])", name)), UNKNOWN).replace("0bsd", "bsd")
+            for name in names if name not in ("and", "or") and WORDS.search(name)}
+
+
 def _paragraphs(text: str) -> Iterator[tuple[list[str], list[int]]]:
     """Lower-case words and their line numbers, for each group of lines without
     a blank one between them. Comment marks alone leave a line blank."""
@@ -148,7 +195,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least: float = 0.5, over
     """One row for each passage that gives a licence: ``doc_id``, ``paragraph``
     (the number of its first line, from 0), ``family``, ``probability``,
     ``overlap`` (the share of the closest notice's word pairs that it holds) and
-    ``notice``, the text of its lines.
+    ``notice``, the text of its lines. SPDX lines give one row for each family
+    they name. Wording that gives a licence and belongs to no finding is of the
+    family ``unknown``, with the probability that it is a notice.
 
     Texts are read whole. Null and empty texts have no passages; repeated
     rows give repeated findings; other columns are ignored."""
@@ -161,8 +210,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least: float = 0.5, over
     telling = re.compile("|".join(sorted({re.escape(w) for texts in NOTICES.values() for n in texts for w in WORDS.findall(n.lower()) if len(w) > 6}
                                          | {"cc by", "license", "mit", "gnu"})))
 
-    def known(words: list[str], lines: list[int]) -> list[tuple[int, int, str, float, float]]:
-        """First and last line, family, probability and overlap."""
+    def known(words: list[str], lines: list[int], taken: set[int]) -> list[tuple[int, int, str, float, float]]:
+        """First and last line, family, probability and overlap. Places of the
+        notices' words are added to ``taken``."""
         hits: dict[int, dict[int, tuple[str, str]]] = {}
         for at, pair in enumerate(zip(words, words[1:])):
             if pair in holders:
@@ -178,6 +228,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least: float = 0.5, over
                 chances = model.probabilities(ngrams(" ".join(words[first:last + 1])))
                 if model.families[int(chances.argmax())] == family and chances.max() >= least:
                     found.append((lines[first], lines[last], family, float(chances.max()), shared / len(pairs)))
+                    taken.update(range(first, last + 1))
         # Notices of one family that share a line are one finding.
         merged: list[tuple[int, int, str, float, float]] = []
         for row in sorted(found, key=lambda r: (r[2], r[0], r[1])):
@@ -187,16 +238,34 @@ def find_licenses(docs: DataFrame, model: LicenseModel, least: float = 0.5, over
             merged.append(row)
         return sorted(merged)
 
+    def unknown(words: list[str], lines: list[int], taken: set[int]) -> Iterator[tuple[int, int, str, float, float]]:
+        """Wording that gives a licence, where no word is ``taken``; once a line."""
+        joined, done = " ".join(words), -1
+        for match in GRANT.finditer(joined):
+            first = joined.count(" ", 0, match.start())
+            last = first + match[0].count(" ")
+            if lines[first] > done and taken.isdisjoint(range(first, last + 1)):
+                done = lines[last]
+                here = ngrams(" ".join(w for w, line in zip(words, lines) if lines[first] <= line <= done))
+                shared = max(len(pairs & {tuple(g.split(" ")) for g in here}) / len(pairs) for _, pairs, _ in notices)
+                yield lines[first], done, UNKNOWN, float(1 - model.probabilities(here)[model.families.index(NONE)]), shared
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
                 text = text.as_py() or ""
+                found = []
+                for match in SPDX.finditer(text):
+                    line = text.count("\n", 0, match.start())
+                    found += [(line, line, family, 1.0, 1.0) for family in sorted(_identifiers(match[1]))]
                 for words, lines in _paragraphs(text):
-                    if not telling.search(" ".join(words)):
-                        continue
-                    for first, last, *found in known(words, lines):
-                        rows.append((doc_id, first, *found, "\n".join(text.split("\n")[first:last + 1])))
+                    taken: set[int] = set()
+                    if telling.search(" ".join(words)):
+                        found += known(words, lines, taken)
+                    found += unknown(words, lines, taken)
+                for first, last, *values in sorted(found):
+                    rows.append((doc_id, first, *values, "\n".join(text.split("\n")[first:last + 1])))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],

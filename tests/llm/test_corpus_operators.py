@@ -187,3 +187,21 @@ def test_wrapped_license_notices(spark):
     found = sorted((r.doc_id, r.paragraph, r.family, r.notice) for r in licenses.find_licenses(frame, model).collect())
     assert found == [(0, 1, "gpl", "\n".join(header.split("\n")[:2])), (1, 0, "mit", "Released\nunder the\nMIT License."),
                      (1, 3, "mit", "Released under the MIT License.")]
+
+
+def test_license_families(spark):
+    model = licenses.learn_licenses(["An ordinary paragraph about the weather.", "Another one about trains."])
+    wanted = {
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "// SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: (MIT OR Apache-2.0) AND LicenseRef-House": ["apache-2.0", "mit", "unknown"],
+        "under the terms of the GNU Lesser General Public License. You can redistribute it and/or modify it.": ["lgpl"],
+        "Released under the MIT License, and its data under the House Data License.": ["mit", "unknown"],
+        "Published under the House Open License.": ["unknown"], "A license is required to fish here.": [],
+        **{notice: [family] for family, texts in licenses.NOTICES.items() for notice in texts},
+    }
+    frame = spark.createDataFrame(list(enumerate(wanted)), "doc_id bigint, text string")
+    found = {}
+    for row in licenses.find_licenses(frame, model).collect():
+        found.setdefault(row.doc_id, set()).add(row.family)
+    assert [sorted(found.get(i, [])) for i in range(len(wanted))] == list(wanted.values())
