@@ -192,6 +192,7 @@ def test_wrapped_license_notices(spark):
 def test_license_families(spark):
     model = licenses.learn_licenses(["An ordinary paragraph about the weather.", "Another one about trains."])
     wanted = {
+        "This dataset is available under CC-BY 4.0.": ["cc-by"],
         "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["isc"],
         "This is free and unencumbered software released into the public domain.": ["unlicense"],
         "// SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: (MIT OR Apache-2.0) AND LicenseRef-House": ["apache-2.0", "mit", "unknown"],
