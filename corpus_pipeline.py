@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.llm.byte_bpe import token_report
 from dealflow.llm.exact_dedup import drop_exact_duplicates
-from dealflow.llm.language import identify_language, learn_dictionaries
+from dealflow.llm.language import identify_language, learn_dictionaries, learn_margins
 from dealflow.llm.mixing import mix_sources, source_targets
 from dealflow.llm.simhash import drop_near_duplicates
 from dealflow.llm.vocabularies import tokenizer_file
@@ -19,7 +19,8 @@ from dealflow.session import work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language is clear."""
-    return identify_language(docs, learn_dictionaries(docs)).where("language.accepted").select(docs.columns)
+    dictionaries = learn_dictionaries(docs)
+    return identify_language(docs, dictionaries, learn_margins(docs, dictionaries)).where("language.accepted").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

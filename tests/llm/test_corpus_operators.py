@@ -169,6 +169,21 @@ def test_language_and_quality_held_out(spark, data_dir, docs, none):
     assert quality.score_quality(docs, None).count() == len(ROWS)
 
 
+def test_unclear_languages_are_rejected(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("lang IS NOT NULL AND length(text) > 0")
+    learned, others = rows.where("doc_id % 2 = 0"), rows.where("doc_id % 2 = 1 AND doc_id % 10 < 5").selectExpr("lang", "left(text, 200) AS text")
+
+    def accepted(known, texts):
+        dictionaries = language.learn_dictionaries(known)
+        found = language.identify_language(texts, dictionaries, language.learn_margins(known, dictionaries))
+        return found.agg({"*": "count"}).first()[0], found.where("language.accepted").count()
+
+    count, kept = accepted(learned, others)
+    assert kept > 0.95 * count
+    count, kept = accepted(learned.where("lang != 'es'"), others.where("lang = 'es'"))
+    assert kept < 0.2 * count
+
+
 def test_license_notices(spark, none):
     model = licenses.learn_licenses(["An ordinary paragraph about the weather.", "Another one about trains."])
     texts = ["Intro\nReleased under the MIT License.", "He lost his driving license at MIT.", None, "", "licensed under cc by-nc 4.0"]
