@@ -119,7 +119,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
     inside = Window.partitionBy("_source", "_bin").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("_upto", F.sum("words").over(inside)).join(bins, ["_source", "_bin"])
     middle = F.col("_before") + F.col("_upto") - F.col("words") / 2
-    taken = placed.withColumn("_round", F.explode(F.sequence(F.lit(0), F.lit(2)))).withColumn(
+    # As many rounds as the target holds the source.
+    rounds = F.when(F.col("_whole") > 0, F.floor(F.col("_target") / F.col("_whole"))).otherwise(0).cast("int")
+    taken = placed.withColumn("_round", F.explode(F.sequence(F.lit(0), rounds))).withColumn(
         "_middle", middle + F.col("_round") * F.col("_whole")).where(F.col("_middle") < F.col("_target"))
     mixed = taken.withColumn("shard", owner("_source", F.floor(F.col("_middle") / block)))
     return (

@@ -154,6 +154,13 @@ def test_mix(docs, none):
     assert mixing.mix_sources(none, mixing.source_targets(none, (1,))).count() == 0
 
 
+def test_mix_repeats_a_source_as_often_as_its_target_asks(spark):
+    rows = spark.range(40).selectExpr("id AS doc_id", "if(id < 10, 'a', 'b') AS source", "'four words of text' AS text")
+    targets = spark.createDataFrame([("a", 0, 40, 300.0), ("b", 1, 120, 60.0)], "source string, number int, source_size bigint, target double")
+    taken = mixing.mix_sources(rows, targets, shards=3).groupBy("source").agg({"words": "sum"}).collect()
+    assert sorted(map(tuple, taken)) == [("a", pytest.approx(300, abs=2)), ("b", pytest.approx(60, abs=2))]
+
+
 def test_language_and_quality_held_out(spark, data_dir, docs, none):
     root = str(data_dir / "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
