@@ -135,13 +135,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                          distance: int = 3, blocks: int = 6) -> DataFrame:
     """The documents, all columns, with only the smallest id of each group of
-    near duplicates. Of several texts with that id, one stays; rows that repeat
-    both id and text share their fate."""
+    near duplicates. Of several texts with that id, one stays; of rows that
+    repeat both id and text, a hash of all columns decides which one."""
     found = _grouped(docs, id_col, text_col, shingle_words, distance, blocks)
     stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h") == F.col("first.h"))
-    dropped = found.where(~stays).select("id", "h")
-    same = docs[id_col].eqNullSafe(dropped["id"]) & (F.xxhash64(docs[text_col]) == dropped["h"])
-    return docs.join(dropped, same, "left_anti")
+    keys = found.groupBy("id", "h").agg(F.first(stays).alias("stays"), F.count("*").alias("n")).where("n > 1 OR NOT stays").checkpoint()
+
+    def matching(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs[id_col].eqNullSafe(keys["id"]) & (F.xxhash64(docs[text_col]) == keys["h"]), how)
+
+    # Only repeated rows are grouped, so other texts aren't shuffled for it.
+    repeated = matching(keys.where("stays"), "left_semi")
+    one = repeated.groupBy(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_h")).agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("_row"))
+    return matching(keys, "left_anti").union(one.select("_row.*"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -60,6 +60,12 @@ def test_dropping_copies_keeps_every_text(spark):
     assert kept(simhash.drop_near_duplicates(frame)) == sorted([near[0], near[1], near[4]], key=str)
 
 
+def test_dropping_near_copies_keeps_one_of_repeated_rows(spark):
+    rows = [(None, BASE, "x"), (None, BASE, "x"), (None, BASE, "y"), (7, "other words here", "x"), (7, "other words here", "x"), (8, "and others there", "z")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string, h string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, BASE), (7, "other words here"), (8, "and others there")]
+
+
 def test_nearest_embeddings_match_sql(spark, odd):
     found = top_k.nearest_embeddings(spark, odd).collect()
     assert sorted(map(tuple, found)) == sorted(expected(top_k.NEAREST_EMBEDDINGS_SQL, odd, "embeddings"))
