@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions import strip_ws
-from dealflow.operators.consolidate import epoch_micros
+from dealflow.operators.consolidate import descending, epoch_micros
 
 # The report fields a change row carries.
 CHANGE_FIELDS = [
@@ -26,11 +26,12 @@ DELETE_KIND = "delete"
 
 def latest_report_versions(sheet: DataFrame) -> DataFrame:
     """One row per report_id: the one entered last; a tie goes to the larger
-    score compared as text (null lowest); copies still tied are told apart by
-    their values. Values unchanged."""
+    score compared as text (null lowest), then to the smallest row, compared
+    column by column, null first. Values unchanged."""
     rest = [c for c in sheet.columns if c != "report_id"]
-    order = F.struct(epoch_micros(sheet, "entered_at").alias("t"), F.col("score").alias("s"))
-    latest = sheet.groupBy("report_id").agg(F.max(F.struct(order.alias("o"), F.struct(*rest).alias("r"))).alias("_w"))
+    entered = epoch_micros(sheet, "entered_at")
+    order = F.struct(entered.isNull().alias("no_t"), (-entered).alias("t"), descending(F.col("score"), null="H").alias("s"))
+    latest = sheet.groupBy("report_id").agg(F.min(F.struct(order.alias("o"), F.struct(*rest).alias("r"))).alias("_w"))
     return latest.select("report_id", *[F.col(f"_w.r.{c}").alias(c) for c in rest])
 
 

@@ -1,7 +1,7 @@
 """Consolidation: many reports of one deal -> one row per deal.
 
-The winner of each deal is picked with ``max_by`` over an ordering struct and
-the links are merged with ``collect_set``, both in one ``groupBy().agg()``.
+The winner of each deal is the ``min`` of a struct that starts with its rank,
+and the links are merged with ``collect_set``, both in one ``groupBy().agg()``.
 Both aggregates combine map-side, so each task ships at most one partial row
 per deal into the single shuffle: a deal holding a third of all reports
 costs one row per task, not a third of the data in one task. (A
@@ -17,16 +17,23 @@ from pyspark.sql import functions as F
 from dealflow.functions import parse_number
 from dealflow.schema import DEAL_KEY, LINK_SEP
 
+# Columns that reports of one deal and equal rank have in common.
+RANKING_COLS = ["score", "report_id", "entered_at"]
+# How many parts (a power of 2) the deals with unsettled ties are looked up by.
+TIE_PARTS = 1 << 16
+
+
+def descending(text: Column, null: str = "G") -> Column:
+    """A text that sorts in the reverse code point order of ``text``. Null
+    sorts as "" does, after all others, or with ``null="H"`` after that."""
+    digits = F.translate(F.hex(text.cast("binary")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.coalesce(F.concat(digits, F.lit("G")), F.lit(null))
+
 
 def tiebreakers(df: DataFrame) -> list[Column]:
-    """Smallest report_id first, then earliest entry: both reversed so that
-    ``max_by`` prefers them."""
-    out = []
-    if "report_id" in df.columns:
-        out.append(F.bitwise_not(F.col("report_id")).alias("rid"))
-    if "entered_at" in df.columns:
-        out.append(F.bitwise_not(epoch_micros(df, "entered_at")).alias("ent"))
-    return out
+    """Smallest report_id first, then earliest entry; a missing one last."""
+    return [x for c in ("report_id", "entered_at") if c in df.columns
+            for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c).alias(c))]
 
 
 def epoch_micros(df: DataFrame, col: str) -> Column:
@@ -38,16 +45,16 @@ def epoch_micros(df: DataFrame, col: str) -> Column:
 
 
 def text_order(df: DataFrame) -> Column:
-    """Scores compared as text by code point, descending (``high`` > ``9`` >
-    ``85`` > ``100`` > ""), then the tie-breakers."""
-    return F.struct(F.coalesce(F.col("score"), F.lit("")).alias("s"), *tiebreakers(df))
+    """Best first: scores compared as text by code point, descending (``high``
+    > ``9`` > ``85`` > ``100`` > ""), then the tie-breakers."""
+    return F.struct(descending(F.col("score")).alias("s"), *tiebreakers(df))
 
 
 def numeric_order(df: DataFrame) -> Column:
-    """Scores compared as numbers, reports without a number last, then the
-    tie-breakers."""
+    """Best first: scores compared as numbers, reports without a number last,
+    then the tie-breakers."""
     v = parse_number("score")
-    return F.struct(v.isNotNull().alias("has"), v.alias("v"), *tiebreakers(df))
+    return F.struct(v.isNull().alias("none"), (-v).alias("v"), *tiebreakers(df))
 
 
 def winner_order(df: DataFrame, score_order: str = "text") -> Column:
@@ -65,30 +72,65 @@ def sources_all(source: str = "source") -> Column:
     return F.array_join(F.array_sort(links), LINK_SEP)
 
 
-def consolidate(df: DataFrame, keys=DEAL_KEY, score_order: str = "text", merge_links: bool = True) -> DataFrame:
+def consolidate(df: DataFrame, keys=DEAL_KEY, score_order: str = "text", merge_links: bool = True,
+                columns: list[str] | None = None) -> DataFrame:
     """Keep the best-scored report of each deal as one whole, unchanged row
     and, when the table has links, add ``sources_all`` with every distinct
     link of the deal's reports.
 
     Columns keep their input order, ``sources_all`` last. Ties on score go to
-    the smallest report_id, then the earliest entry; copies still tied after
-    that are told apart by their values, column by column, so the pick never
-    depends on how rows were partitioned. Callers should project the columns
-    they need first: the winning row travels through the shuffle as one
-    struct.
+    the smallest report_id, then the earliest entry, then the smallest row,
+    compared column by column, text by code point and null first.
+
+    ``columns`` limits the result to the keys, the ranking columns and those
+    named, with the same winners. Only these are read and shuffled, but for deals
+    whose best reports are tied and differ in them. Such deals are consolidated
+    again with the columns that decide. They are looked up by a hash of their
+    key with ``TIE_PARTS`` values, which bounds what is broadcast; without such
+    deals the second pass reads nothing.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ranked = F.struct(winner_order(df, score_order).alias("o"), F.struct(*rest).alias("r"))
-    aggs = [F.max(ranked).alias("_winner")]
     with_links = merge_links and "source" in df.columns
+    if columns is None:
+        return _pick(df, keys, score_order, with_links, df.columns)
+    wanted = [c for c in df.columns if c in {*keys, *RANKING_COLS, *columns}]
+    open_cols = [c for c in wanted if c not in keys and c not in RANKING_COLS]
+    if not open_cols:
+        return _pick(df, keys, score_order, with_links, wanted)
+
+    order, mark = winner_order(df, score_order), F.xxhash64(*open_cols)
+    row = F.struct(*[c for c in wanted if c not in keys])
+    part = F.xxhash64(*keys).bitwiseAND(TIE_PARTS - 1)
+    grouped = df.groupBy(*keys).agg(
+        F.min(F.struct(order.alias("o"), mark.alias("mark"), row.alias("r"))).alias("_winner"),
+        F.min(F.struct(order.alias("o"), F.bitwise_not(mark).alias("mark"))).alias("_last"),
+        *([sources_all().alias("sources_all")] if with_links else []),
+    ).withColumn("_part", part)
+    alike = F.col("_winner.mark") == F.bitwise_not("_last.mark")
+    tied = grouped.where(~alike).select("_part").distinct()
+    # The condition holds for all that remain; with it both uses of the groups
+    # need the same columns, so Spark computes them once.
+    settled = grouped.where(alike).join(F.broadcast(tied), "_part", "left_anti").select(*_unpacked(keys, wanted, with_links))
+    # Columns after the last one wanted can't change its value.
+    deciding = df.columns[:1 + max(df.columns.index(c) for c in open_cols)]
+    again = df.withColumn("_part", part).join(F.broadcast(tied), "_part", "left_semi").drop("_part")
+    return settled.union(_pick(again, keys, score_order, with_links, wanted, deciding))
+
+
+def _pick(df: DataFrame, keys: list[str], score_order: str, with_links: bool, wanted: list[str],
+          deciding: list[str] | None = None) -> DataFrame:
+    """The winner of each deal with the ``wanted`` columns; ties are decided by
+    the ``deciding`` ones, or else the wanted ones."""
+    row = F.struct(*[c for c in df.columns if c not in keys and c in {*wanted, *(deciding or [])}])
+    aggs = [F.min(F.struct(winner_order(df, score_order).alias("o"), row.alias("r"))).alias("_winner")]
     if with_links:
         aggs.append(sources_all().alias("sources_all"))
-    grouped = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col(f"_winner.r.{c}").alias(c) for c in df.columns]
-    if with_links:
-        cols.append(F.col("sources_all"))
-    return grouped.select(*cols)
+    return df.groupBy(*keys).agg(*aggs).select(*_unpacked(keys, wanted, with_links))
+
+
+def _unpacked(keys: list[str], wanted: list[str], with_links: bool) -> list[Column]:
+    cols = [F.col(c) if c in keys else F.col(f"_winner.r.{c}").alias(c) for c in wanted]
+    return cols + [F.col("sources_all")] * with_links
 
 
 def merge_sources(df: DataFrame, keys=DEAL_KEY) -> DataFrame:
@@ -102,8 +144,8 @@ def winner_changes_by_order(df: DataFrame, keys=DEAL_KEY) -> DataFrame:
     both winners."""
     pick = F.struct(F.col("report_id").alias("report_id"), F.col("score").alias("score"))
     both = df.groupBy(*keys).agg(
-        F.max_by(pick, text_order(df)).alias("t"),
-        F.max_by(pick, numeric_order(df)).alias("n"),
+        F.min_by(pick, text_order(df)).alias("t"),
+        F.min_by(pick, numeric_order(df)).alias("n"),
     )
     differ = ~F.col("t.report_id").eqNullSafe(F.col("n.report_id")) | ~F.col("t.score").eqNullSafe(F.col("n.score"))
     return both.where(differ).select(

@@ -57,7 +57,7 @@ def merge_followups(deals: DataFrame, days: int = 7) -> DataFrame:
     a, b = F.expr(canonical_name_sql("partner_a")), F.expr(canonical_name_sql("partner_b"))
     pair = F.when((a == "") | (b == ""), F.struct(F.col("partner_a").alias("p"), F.col("partner_b").alias("q"), F.lit(False).alias("known")))
     pair = F.coalesce(pair, F.struct(F.least(a, b).alias("p"), F.greatest(a, b).alias("q"), F.lit(True).alias("known")))
-    links_of = deals.select(pair.alias("pair"), "deal_date", F.explode(F.split(link_text(), r" \| ")).alias("link")).select(
+    links_of = deals.select(pair.alias("pair"), "deal_date", F.explode(F.split(link_text(deals), r" \| ")).alias("link")).select(
         "pair", "deal_date", strip_ws("link").alias("link")).where("link != ''").distinct()
     deal = F.struct("deal_date", "partner_a", "partner_b")
     daily = deals.select(*DEAL_KEY, pair.alias("pair")).groupBy("pair", "deal_date").agg(

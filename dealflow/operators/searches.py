@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions import is_set_sql, parse_number, ref, sql_string, strip_ws_sql
-from dealflow.operators.consolidate import tiebreakers, sources_all
+from dealflow.operators.consolidate import descending, sources_all, tiebreakers
 from dealflow.operators.filters import valid_pattern
 from dealflow.operators.metrics import date_bounds, headline_metrics, month_of
 from dealflow.schema import DEAL_KEY, MODALITIES, SEARCH_COLS, modality_column
@@ -119,13 +119,13 @@ def saved_search_results(reports: DataFrame, searches: DataFrame) -> DataFrame:
     identity = F.when(~F.col("consolidate"), F.struct("report_id", "entered_at", "score", "diseases"))
     sv = parse_number("score")
     order = F.struct(
-        F.when(F.col("numeric"), F.lit("")).otherwise(F.coalesce(F.col("score"), F.lit(""))).alias("s"),
-        F.when(F.col("numeric"), sv.isNotNull()).otherwise(F.lit(False)).alias("has"),
-        F.when(F.col("numeric"), sv).alias("v"),
+        F.when(~F.col("numeric"), descending(F.col("score"))).alias("s"),
+        (F.col("numeric") & sv.isNull()).alias("none"),
+        F.when(F.col("numeric"), -sv).alias("v"),
         *tiebreakers(hits),
     )
     grouped = hits.groupBy("search_id", *DEAL_KEY, identity.alias("identity")).agg(
-        F.max(F.struct(order.alias("o"), F.struct("report_id", "score", "diseases").alias("r"))).alias("w"),
+        F.min(F.struct(order.alias("o"), F.struct("report_id", "score", "diseases").alias("r"))).alias("w"),
         sources_all().alias("links"),
         F.count(F.lit(1)).alias("copies"),
     )

@@ -113,19 +113,17 @@ def top_counts(df: DataFrame, col: str, n: int = 10, label: str = "organization"
     return top_ranked(counts, [F.col(count).desc(), F.col(label).asc()], n)
 
 
-def link_text() -> Column:
+def link_text(deals: DataFrame) -> Column:
     """Merged links if any, else the report's own link."""
-    merged = F.col("sources_all")
-    return F.when(F.coalesce(merged, F.lit("")) != "", merged).otherwise(F.col("source"))
+    held = [F.nullif(F.col(c), F.lit("")) for c in ("sources_all", "source") if c in deals.columns]
+    return F.coalesce(*held)
 
 
 def source_links(deals: DataFrame, keys=DEAL_KEY) -> DataFrame:
     """One row per link of each deal, in stored order from 0, each piece
     stripped; deals without any link give no rows."""
-    if "sources_all" not in deals.columns:
-        deals = deals.withColumn("sources_all", F.lit(None).cast("string"))
-    text = link_text()
-    pieces = deals.where(F.coalesce(text, F.lit("")) != "").select(
+    text = link_text(deals)
+    pieces = deals.where(text.isNotNull()).select(
         *keys, F.posexplode(F.split(text, r" \| ")).alias("pos", "piece"))
     return pieces.select(*keys, F.col("pos").cast("int").alias("pos"), strip_ws("piece").alias("url"))
 

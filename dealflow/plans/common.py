@@ -12,10 +12,6 @@ from dealflow.operators.views import latest_deals
 from dealflow.schema import DEAL_KEY
 from dealflow.sources.tables import REPORTS, read_table
 
-# Columns the winner of a deal is chosen by.
-RANKING_COLS = ["score", "report_id", "entered_at"]
-
-
 def raw_reports(spark: SparkSession, root: str) -> DataFrame:
     """The shared sheet's rows as stored."""
     return read_table(spark, root, REPORTS)
@@ -36,20 +32,10 @@ def default_deals(spark: SparkSession, root: str, columns=None, score_order: str
     """The dashboard's default result: all dated reports consolidated into
     deals (full date range, no modality filter, no search).
 
-    ``columns`` limits the carried report columns to those a query needs, so
-    the winning rows that travel through the shuffle stay narrow.
+    ``columns`` limits the report columns to those a query needs besides the
+    deal key, so the rows that travel through the shuffle stay narrow.
     """
-    df = dated_reports(spark, root)
-    if columns is not None:
-        wanted = list(DEAL_KEY) + [c for c in RANKING_COLS + list(columns) if c not in DEAL_KEY]
-        if merge_links and "source" not in wanted:
-            wanted.append("source")
-        seen = []
-        for c in wanted:
-            if c not in seen:
-                seen.append(c)
-        df = df.select(*seen)
-    return consolidate(df, score_order=score_order, merge_links=merge_links)
+    return consolidate(dated_reports(spark, root), score_order=score_order, merge_links=merge_links, columns=columns)
 
 
 def newest_deals(spark: SparkSession, root: str, n: int = 15) -> DataFrame:

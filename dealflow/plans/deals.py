@@ -276,14 +276,14 @@ def timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def source_links(spark: SparkSession, root: str) -> DataFrame:
     """Each default deal's links, one row per link."""
-    return vw.source_links(default_deals(spark, root, columns=["source"]))
+    return vw.source_links(default_deals(spark, root, columns=[]))
 
 
 def link_index(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct link: deals citing it, first and last deal day."""
-    return vw.link_index(default_deals(spark, root, columns=["source"]))
+    return vw.link_index(default_deals(spark, root, columns=[]))
 
 
 def shared_link_components(spark: SparkSession, root: str) -> DataFrame:
     """Default deals grouped by shared links, directly or through chains."""
-    return link_components(default_deals(spark, root, columns=["source"]))
+    return link_components(default_deals(spark, root, columns=[]))

@@ -35,7 +35,7 @@ def organization_centrality(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_followup_deals(spark: SparkSession, root: str) -> DataFrame:
     """Default deals, with those reported again within a week merged."""
-    return network.merge_followups(default_deals(spark, root, columns=["source"]))
+    return network.merge_followups(default_deals(spark, root, columns=[]))
 
 
 def suggest_deal_types(spark: SparkSession, root: str) -> DataFrame:

@@ -111,45 +111,48 @@ def dated(rows):
     return [r for r in rows if r["deal_date"] is not None]
 
 
+def descending_text(s):
+    """A key that puts larger texts first."""
+    return tuple(-ord(c) for c in s) + (1,)
+
+
+def row_order(r):
+    """All of a row's values in column order, null before any value."""
+    return [(v is not None, v) for v in r.values()]
+
+
 def _text_rank(r):
-    return (r["score"], -r["report_id"], -r["entered_at"].timestamp())
+    return (descending_text(r["score"]), r["report_id"], r["entered_at"], row_order(r))
 
 
 def _num_rank(r):
     v = number(r["score"])
-    return (v is not None, v if v is not None else 0.0, -r["report_id"], -r["entered_at"].timestamp())
-
-
-def row_order(r, skip=KEY):
-    """Values in column order, null lowest: the last tie-breaker."""
-    return tuple((0,) if v is None else (1, v) for k, v in r.items() if k not in skip)
+    return (v is None, -(v or 0.0), r["report_id"], r["entered_at"], row_order(r))
 
 
 def consolidate(rows, numeric=False):
+    """The best report of each deal: highest score, then smallest id, earliest
+    entry and smallest row."""
     groups = defaultdict(list)
     for r in rows:
         groups[tuple(r[k] for k in KEY)].append(r)
     out = []
-    for _, g in groups.items():
-        rank = _num_rank if numeric else _text_rank
-        w = max(g, key=lambda r: (rank(r), row_order(r)))
+    for g in groups.values():
         links = sorted({r.get("source", "") for r in g} - {""})
-        out.append({**w, "sources_all": " | ".join(links)})
+        out.append({**min(g, key=_num_rank if numeric else _text_rank), "sources_all": " | ".join(links)})
     return out
 
 
-def projected_deals(prepared, columns, merge_links=True):
-    """Deals as a query that carries only ``columns`` computes them: the
-    deal key, the ranking columns, the columns and the link."""
-    wanted = list(KEY) + [c for c in ["score", "report_id", "entered_at", *columns] if c not in KEY]
-    if merge_links and "source" not in wanted:
-        wanted.append("source")
-    order = list(dict.fromkeys(wanted))
-    out = consolidate([{c: r[c] for c in order} for r in prepared])
-    if not merge_links:
-        for r in out:
-            r.pop("sources_all")
-    return out
+def latest_versions(sheet):
+    """The row of each id entered last, then of the largest score, then the
+    smallest one."""
+    best = {}
+    for r in sheet:
+        score = (1,) if r["score"] is None else (0, descending_text(r["score"]))
+        rank = (-r["entered_at"].timestamp(), score, row_order(r))
+        if r["report_id"] not in best or rank < best[r["report_id"]][0]:
+            best[r["report_id"]] = (rank, r)
+    return [r for _, r in best.values()]
 
 
 def round1(x: float) -> float:

@@ -54,7 +54,7 @@ def test_consolidate_text_and_numeric(spark, root, raw):
 
 def test_headline_metrics(spark, root, raw):
     prepared = brute.dated(brute.prepare(raw))
-    deal_rows = brute.projected_deals(prepared, ["partner_a", "diseases", "score"], merge_links=False)
+    deal_rows = brute.consolidate(prepared)
     (got,) = rows(deals.kpi_summary(spark, root))
     assert got == brute.kpis(deal_rows)
     (got_reports,) = rows(deals.kpi_summary_reports(spark, root))
@@ -68,7 +68,7 @@ def test_headline_metrics(spark, root, raw):
 
 def test_count_tables(spark, root, raw):
     prepared = brute.dated(brute.prepare(raw))
-    deal_rows = brute.projected_deals(prepared, ["deal_type"], merge_links=False)
+    deal_rows = brute.consolidate(prepared)
     monthly = Counter(brute.month(r["deal_date"]) for r in deal_rows)
     assert {r["month"]: r["deals"] for r in rows(deals.monthly_volume(spark, root))} == monthly
     types = Counter(r["deal_type"] for r in deal_rows if r["deal_type"] != "")
@@ -76,7 +76,7 @@ def test_count_tables(spark, root, raw):
     by_type = Counter((brute.month(r["deal_date"]), r["deal_type"]) for r in deal_rows if r["deal_type"] != "")
     got = {(r["month"], r["deal_type"]): r["deals"] for r in rows(deals.monthly_volume_by_type(spark, root))}
     assert got == by_type
-    flagged = brute.projected_deals(prepared, MODALITY_COLUMNS, merge_links=False)
+    flagged = brute.consolidate(prepared)
     for fn, src, col in ((deals.modality_prevalence_reports, prepared, "reports"),
                          (deals.modality_prevalence_deals, flagged, "deals")):
         want = {m: sum(1 for r in src if len(r[c]) > 0) for m, c in zip(MODALITIES, MODALITY_COLUMNS)}
@@ -202,13 +202,7 @@ def test_links(spark, root, raw):
 
 
 def test_latest_versions_and_changes(spark, root, raw):
-    latest = {}
-    for r in raw:
-        cur = latest.get(r["report_id"])
-        def rank(x):
-            return (x["entered_at"], x["score"] is not None, x["score"] or "", brute.row_order(x, ("report_id",)))
-        if cur is None or rank(r) > rank(cur):
-            latest[r["report_id"]] = r
+    latest = {r["report_id"]: r for r in brute.latest_versions(raw)}
     got = {r["report_id"]: r for r in rows(sheet.latest_report_versions(spark, root))}
     assert got == latest
 
@@ -286,8 +280,7 @@ def test_saved_searches(spark, root, raw):
 
 
 def test_timeline(spark, root, raw):
-    deal_rows = brute.projected_deals(brute.dated(brute.prepare(raw)), ["deal_ts", "deal_type", "title", "summary"],
-                                      merge_links=False)
+    deal_rows = brute.consolidate(brute.dated(brute.prepare(raw)))
     ordered = sorted(deal_rows, key=lambda r: (r["deal_ts"], r["report_id"], r["entered_at"]))
     want = [(i + 1, r["deal_ts"], r["score"], r["deal_type"], r["title"], r["partner_a"], r["partner_b"],
              ) for i, r in enumerate(ordered)]

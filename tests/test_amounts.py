@@ -21,7 +21,7 @@ def test_amount_text(spark):
 
 def test_largest_deals_per_currency(spark, sf001):
     raw = brute.load(f"{sf001}/deal_reports.parquet")
-    deal_rows = brute.projected_deals(brute.dated(brute.prepare(raw)), ["deal_value", "upfront"], merge_links=False)
+    deal_rows = brute.consolidate(brute.dated(brute.prepare(raw)))
     amounts = {r[0]: (r[1], r[2]) for r in spark.createDataFrame(
         [(r["deal_value"],) for r in deal_rows], "v string").distinct()
         .select("v", currency("v"), amount("v")).collect()}
@@ -47,12 +47,12 @@ def test_disease_areas_and_modality_months(spark, sf001):
     raw = brute.load(f"{sf001}/deal_reports.parquet")
     prepared = brute.dated(brute.prepare(raw))
     areas = Counter()
-    for r in brute.projected_deals(prepared, ["diseases"], merge_links=False):
+    for r in brute.consolidate(prepared):
         for area in {a.strip() for a in r["diseases"].split(";")} - {""}:
             areas[area] += 1
     assert {r["disease_area"]: r["deals"] for r in deals.disease_area_counts(spark, sf001).collect()} == areas
     months = Counter()
-    for r in brute.projected_deals(prepared, MODALITY_COLUMNS, merge_links=False):
+    for r in brute.consolidate(prepared):
         for m, c in zip(MODALITIES, MODALITY_COLUMNS):
             if len(r[c]) > 0:
                 months[(brute.month(r["deal_date"]), m)] += 1
@@ -65,7 +65,7 @@ def test_organization_aliases(spark, sf001):
     from collections import defaultdict
 
     raw = brute.load(f"{sf001}/deal_reports.parquet")
-    deal_rows = brute.projected_deals(brute.dated(brute.prepare(raw)), [], merge_links=False)
+    deal_rows = brute.consolidate(brute.dated(brute.prepare(raw)))
 
     def canon(name):
         return re.sub(r"\s+", " ", name.strip()).lower()

@@ -24,7 +24,7 @@ def test_consolidation_adds_one_shuffle(spark, sf001):
     reports = dated(prepare_reports(spark.read.parquet(f"{sf001}/deal_reports.parquet")))
     text = plan(consolidate(reports))
     assert text.count("Exchange hashpartitioning") == 1
-    assert "partial_max" in text and "partial_collect_set" in text
+    assert "partial_min" in text and "partial_collect_set" in text
 
 
 def test_saved_searches_broadcast_the_settings(spark, sf001):
