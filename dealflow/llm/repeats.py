@@ -24,6 +24,7 @@ all texts share costs no task more than others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from dealflow.session import work_folder
 
-# Texts are read in pieces of so many bytes, which bounds the memory for one.
+# Texts are read in pieces of about so many bytes, which bounds the memory for one.
 PIECE = 1 << 18
 _ODD = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
 _U = np.uint64
@@ -95,10 +96,10 @@ class Identifiers:
         return mixed ^ (mixed >> _U(32))
 
 
-def anchored_runs(ids: Identifiers, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings of ``span`` bytes that share their anchor,
-    the first of the grams in them with the least hash: first and last string
-    of each run, and the anchor's place."""
+def anchored_runs(ids: Identifiers, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring strings of ``span`` bytes that share their
+    anchor begin, and the anchors' places. The anchor is the first of the grams
+    in a string with the least hash."""
     width = span - ids.gram + 1
     ranked = (ids.lanes[0] >> _U(20) << _U(20)) | np.arange(len(ids.lanes[0]), dtype=_U)
     n = len(ranked)
@@ -108,42 +109,40 @@ def anchored_runs(ids: Identifiers, span: int) -> tuple[np.ndarray, np.ndarray,
     upto = np.minimum.accumulate(blocks, axis=1).ravel()
     onward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     strings = n - width + 1
-    anchor = (np.minimum(onward[:strings], upto[width - 1:width - 1 + strings]) & _U((1 << 20) - 1)).astype(np.int64)
+    anchor = np.minimum(onward[:strings], upto[width - 1:width - 1 + strings]) & _U((1 << 20) - 1)
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    return first, np.concatenate([first[1:], [strings]]) - 1, anchor[first]
-
-
-def shorter_runs(first: int, last: int, anchor: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A run cut where its strings' distance to the anchor is a multiple of
-    ``width``: first and last string of each part, and where the strings of the
-    whole stretch, cut off or not, begin to overlap."""
-    begin = anchor - np.arange((anchor - last) // width, (anchor - first) // width + 1)[::-1] * width
-    return np.maximum(first, begin - width + 1), np.minimum(last, begin), begin
-
-
-RUN = "bucket bigint, whole_a bigint, whole_b bigint, text_key binary, first bigint, last bigint, anchor bigint, known boolean"
-WHOLE = ["bucket", "whole_a", "whole_b"]
-
-
-def _run_batch(ids: Identifiers, bucket: np.ndarray, first, last, anchor, span: int, offset: int, key: bytes,
-               known: bool) -> pa.RecordBatch:
+    return first, anchor[first].astype(np.int64)
+
+
+def _stretches(contents: Iterator[tuple[int, bytes]], beyond: int) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Texts (number and content) joined into pieces of about ``PIECE`` bytes.
+    Long texts are cut into stretches of that many starts, with ``beyond`` bytes
+    after the last one. Gives each piece and, for each stretch in it, its text's
+    number, its start in the text, its start in the piece, its length and whether
+    it is the text's last."""
+    parts, table, held = [], [], 0
+    for number, content in contents:
+        for offset in range(0, max(1, len(content) - beyond), PIECE):
+            part = content[offset:offset + PIECE + beyond]
+            parts.append(part)
+            table.append((number, offset, held, len(part), offset + PIECE + beyond >= len(content)))
+            held += len(part)
+            if held >= PIECE:
+                yield b"".join(parts), np.array(table).T
+                parts, table, held = [], [], 0
+    if parts:
+        yield b"".join(parts), np.array(table).T
+
+
+RUN = "bucket bigint, whole_a bigint, whole_b bigint, text_key binary, first int, last int, anchor int, known boolean"
+
+
+def _runs_of(ids: Identifiers, keys: pa.Array, number, shift, bucket, first, last, anchor, known, span: int) -> pa.RecordBatch:
+    """Runs at places in a piece as rows, at places in their texts."""
     whole = [ids.of(first, last - first + span, lane).view(np.int64) for lane in (0, 1)]
-    n = len(first)
-    columns = [bucket.view(np.int64), *whole, pa.array([key] * n, pa.binary()), first + offset, last + offset,
-               np.broadcast_to(anchor, n) + offset, pa.array([known] * n, pa.bool_())]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[c.split()[0] for c in RUN.split(", ")])
-
-
-def _together(batches: Iterator[pa.RecordBatch], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in larger batches."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows or len(held) >= 1000:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held = []
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+    places = [pa.array(x + shift, pa.int32()) for x in (first, last, anchor)]
+    columns = [pa.array(bucket.view(np.int64)), *map(pa.array, whole), keys.take(pa.array(number)), *places, pa.array(known)]
+    return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in RUN.split(", ")])
 
 
 def _first_runs(texts: DataFrame, span: int, gram: int) -> DataFrame:
@@ -152,37 +151,64 @@ def _first_runs(texts: DataFrame, span: int, gram: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch["text_key"].to_pylist(), batch["text"]):
-                content = text.as_py().encode()
-                for offset in range(0, len(content) - span + 1, PIECE):
-                    ids = Identifiers(content[offset:offset + PIECE + span - 1], gram)
-                    first, last, anchor = anchored_runs(ids, span)
-                    yield _run_batch(ids, ids.lanes[0][anchor], first, last, anchor, span, offset, key, False)
-
-    return texts.mapInArrow(lambda batches: _together(find(batches)), RUN)
+            contents = ((i, t.as_py().encode()) for i, t in enumerate(batch["text"]))
+            for piece, (number, offset, start, size, _) in _stretches(contents, span - 1):
+                ids = Identifiers(piece, gram)
+                begin, anchor = anchored_runs(ids, span)
+                # Strings that cross from one stretch to the next don't count.
+                beyond = start + size - span + 1
+                edges = np.unique(np.concatenate([begin, start, beyond]))
+                first, last = edges[:-1], edges[1:] - 1
+                stretch = np.searchsorted(start, first, side="right") - 1
+                inside = first < beyond[stretch]
+                first, last, stretch = first[inside], last[inside], stretch[inside]
+                anchor = anchor[np.searchsorted(begin, first, side="right") - 1]
+                yield _runs_of(ids, batch["text_key"], number[stretch], (offset - start)[stretch], ids.lanes[0][anchor],
+                               first, last, anchor, np.zeros(len(first), bool), span)
+
+    return texts.select("text_key", "text").mapInArrow(find, RUN)
 
 
 def _cut_runs(texts: DataFrame, runs: DataFrame, span: int, gram: int, width: int) -> DataFrame:
-    """The given runs cut into shorter ones, in the buckets of what all strings
-    of a stretch of ``width`` have in common."""
+    """The given runs cut where their strings' distance to the anchor is a
+    multiple of ``width``, in the buckets of what the strings between two such
+    places have in common."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, items in zip(batch["text_key"].to_pylist(), batch["text"], batch["runs"]):
-                content = text.as_py().encode()
-                for run in items.as_py():
-                    at = run["first"]
-                    ids = Identifiers(content[at:run["last"] + span], gram)
-                    anchor = run["anchor"] - at
-                    first, last, begin = shorter_runs(0, run["last"] - at, anchor, width)
-                    bucket = ids.of(begin, span - width + 1, 0)
-                    yield _run_batch(ids, bucket, first, last, anchor, span, at, key, run["known"])
+            ends = np.asarray(batch["runs"].offsets)
+            held = batch["runs"].flatten()
+            text_first, text_last, text_anchor = (np.asarray(held.field(i)).astype(np.int64) for i in range(3))
+            text_known = np.asarray(held.field(3).cast(pa.int8())).astype(bool)
+            owner = np.repeat(np.arange(len(batch)), np.diff(ends))
+            order = np.lexsort([text_first, owner])
+            place = owner[order] << 32 | text_first[order]
+            contents = ((i, t.as_py().encode()) for i, t in enumerate(batch["text"]))
+            # A run has fewer than ``span`` strings, each of ``span`` bytes.
+            for piece, (number, offset, start, _, final) in _stretches(contents, 2 * span):
+                lo = np.searchsorted(place, number << 32 | offset)
+                hi = np.searchsorted(place, np.where(final, (number + 1) << 32, number << 32 | offset + PIECE))
+                stretch = np.repeat(np.arange(len(number)), hi - lo)
+                if not len(stretch):
+                    continue
+                run = order[np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)])]
+                shift = (start - offset)[stretch]
+                first, last, anchor = text_first[run] + shift, text_last[run] + shift, text_anchor[run] + shift
+                most, least = (anchor - first) // width, (anchor - last) // width
+                parts = most - least + 1
+                of = np.repeat(np.arange(len(run)), parts)
+                step = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
+                begin = anchor[of] - (most[of] - step) * width
+                ids = Identifiers(piece, gram)
+                yield _runs_of(ids, batch["text_key"], number[stretch][of], -shift[of], ids.of(begin, span - width + 1, 0),
+                               np.maximum(first[of], begin - width + 1), np.minimum(last[of], begin), anchor[of],
+                               text_known[run][of], span)
 
     # A text's runs are no more than its bytes, so its list fits where it does.
     listed = runs.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "anchor", "known")).alias("runs"))
     # Copies of a text would do the same work again.
-    found = texts.join(listed, "text_key").dropDuplicates(["text_key"])
-    return found.select("text_key", "text", "runs").mapInArrow(lambda batches: _together(cut(batches)), RUN)
+    distinct = texts.select("text_key", "text").dropDuplicates(["text_key"])
+    return distinct.join(listed, "text_key").select("text_key", "text", "runs").mapInArrow(cut, RUN)
 
 
 def repeated_spans(texts: DataFrame, span: int = 400) -> DataFrame:
@@ -190,28 +216,30 @@ def repeated_spans(texts: DataFrame, span: int = 400) -> DataFrame:
     first and last starts of strings of ``span`` bytes that also start elsewhere.
     ``texts`` has one row for each document: ``text_key``, equal only for equal
     texts, and ``text``."""
-    gram, folder = max(1, span // 4), work_folder(texts.sparkSession, "repeats")
+    spark, gram, folder = texts.sparkSession, max(1, span // 4), work_folder(texts.sparkSession, "repeats")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = texts.where(F.octet_length("text") >= span)
     runs, found = _first_runs(texts, span, gram), []
-    widths = [w for w in (span // 25, 1) if w > 0] if span >= 50 else [1]
-    for i, width in enumerate([*widths, None]):
-        runs.write.parquet(f"{folder}/runs-{i}")
-        runs = texts.sparkSession.read.parquet(f"{folder}/runs-{i}")
-        whole = F.struct("whole_a", "whole_b")
-        buckets = runs.groupBy("bucket").agg(F.count("*").alias("n"), (F.min(whole) != F.max(whole)).alias("mixed"))
-        shared = runs.join(buckets.where("n > 1").select("bucket", "mixed"), "bucket")
-        alike = shared.groupBy(*WHOLE).agg(
+    for width in [*([span // 25] if span >= 50 else []), 1, None]:
+        runs = stored(runs, f"runs-{len(found)}")
+        buckets = runs.groupBy("bucket").agg(
+            F.count("*").alias("n"), (F.min("whole_a") != F.max("whole_a")).alias("mixed")).where("n > 1")
+        shared = stored(runs.join(buckets.select("bucket", "mixed"), "bucket").drop("bucket"), f"shared-{len(found)}")
+        alike = shared.groupBy("whole_a", "whole_b").agg(
             F.count("*").alias("n"), F.first("mixed").alias("mixed"), F.bool_or("known").alias("known"),
             F.min(F.struct("text_key", "first", "last", "anchor")).alias("run"))
-        repeats = alike.where("n > 1").select(*WHOLE)
-        found.append(runs.where(~F.col("known")).join(repeats, WHOLE, "left_semi").select("text_key", "first", "last"))
+        repeats = shared.groupBy("whole_a", "whole_b").agg(F.count("*").alias("n")).where("n > 1")
+        found.append(shared.where(~F.col("known")).join(repeats, ["whole_a", "whole_b"], "left_semi")
+                     .select("text_key", "first", "last"))
         if width:
             open_runs = alike.where("mixed").select("run.*", (F.col("known") | (F.col("n") > 1)).alias("known"))
             runs = _cut_runs(texts, open_runs, span, gram, width)
-    spans = found[0]
-    for more in found[1:]:
-        spans = spans.union(more)
-    return spans.distinct().groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return reduce(DataFrame.union, found).distinct().groupBy("text_key").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
 def merged(spans: list[dict], span: int) -> list[list[int]]:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.llm.repeats import remove_repeats
+from dealflow.llm.repeats import PIECE, remove_repeats
 
 
 def kept_by_counting(texts: list[bytes], span: int) -> list[tuple[int, bytes]]:
@@ -49,14 +49,16 @@ def test_repeats_of_edited_copies(spark, span):
     check(spark, texts, span)
 
 
-def test_repeats_across_pieces_of_a_long_text(spark, monkeypatch):
+@pytest.mark.parametrize("beyond", [-1, 0, 1, 500])
+def test_repeats_where_pieces_of_a_long_text_end(spark, beyond):
     """A passage is found wherever the pieces that a text is read in end."""
     draw = random.Random(1)
     passage = "".join(draw.choices("abcdefgh ", k=900))
-    texts = ["".join(draw.choices("abcdefgh ", k=(1 << 18) - shift)) + passage for shift in (300, 700)]
+    sizes = [PIECE + 800 + beyond - 900, PIECE + 100]
+    texts = ["".join(draw.choices("abcdefgh ", k=size)) + passage for size in sizes]
     got = remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).select(
         F.size("removed").alias("n"), F.octet_length("kept").alias("kept")).collect()
-    assert sorted(tuple(r) for r in got) == [(1, (1 << 18) - 700), (1, (1 << 18) - 300)]
+    assert sorted(tuple(r) for r in got) == sorted((1, size) for size in sizes)
 
 
 def test_no_rows(spark):
