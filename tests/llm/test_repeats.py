@@ -55,7 +55,7 @@ def test_repeats_where_pieces_of_a_long_text_end(spark, beyond):
     draw = random.Random(1)
     passage = "".join(draw.choices("abcdefgh ", k=900))
     sizes = [PIECE + 800 + beyond - 900, PIECE + 100]
-    texts = ["".join(draw.choices("abcdefgh ", k=size)) + passage for size in sizes]
+    texts = ["".join(draw.choices("abcdefgh ", k=size - 1)) + mark + passage for size, mark in zip(sizes, "xy")]
     got = remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string")).select(
         F.size("removed").alias("n"), F.octet_length("kept").alias("kept")).collect()
     assert sorted(tuple(r) for r in got) == sorted((1, size) for size in sizes)
