@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -99,22 +101,36 @@ class TokenFile:
         return self.tokens(int(self.ends[i - 1]) if i else 0, int(self.ends[i]))
 
 
+# How byte-level vocabularies write a byte: printable ones as themselves, the
+# others as the characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_TEXT = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(256, 512)))
+
+
 @lru_cache(maxsize=1)
 def _word_encoder(tokenizer_json: bytes) -> Cache:
     """Ids of text without white space, cached. The tokenizer drops white space
     and never joins across it, so a text's ids are those of its words. It also
-    lower-cases, and parts a letter from the full stop or comma after it, so
-    such forms of a word share what is cached for the plain one."""
+    lower-cases, and parts letters from the signs after them, so such forms of a
+    word share what is cached for the plain one. Plain words of Latin letters
+    need none of the tokenizer's steps but the last."""
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_buffer(tokenizer_json).encode
+    tokenizer = Tokenizer.from_buffer(tokenizer_json)
+    encode, merge = tokenizer.encode, tokenizer.model.tokenize
 
     def ids_of(word: str) -> bytes:
-        if word[-1] in ".," and word[-2:-1].isalpha():
-            return words[word[:-1]] + words[word[-1]]
+        stem = word.rstrip(punctuation)
+        if stem.isalpha() and max(stem) < "\u0250" and "\u0130" not in stem:  # a capital that lower-cases to two characters
+            if stem != word:
+                return words[stem] + words[word[len(stem):]]
+            if word != (plain := word.lower()):
+                return words[plain]
+            text = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_TEXT)
+            return array("I", [t.id for t in merge(text)]).tobytes()
         if word.isascii() and word != word.lower() and "|" not in word:  # special tokens hold a |
             return words[word.lower()]
-        return np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", encode(word, add_special_tokens=False).ids).tobytes()
 
     words = Cache(ids_of, limit=400_000)
     return words
