@@ -16,10 +16,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm.labels import held_out
+from dealflow.llm.sampling import hashed_sample
 
 UNDETERMINED = "und"
 # Matches of three bytes and up, since languages differ in short endings.
@@ -32,11 +33,13 @@ TIE = 0.001
 
 
 def _labelled(docs: DataFrame, checked: bool, texts: int, characters: int, text_col: str, lang_col: str, id_col: str) -> list[Row]:
-    rows = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
-        F.col(lang_col).alias("lang"), F.substring(text_col, 1, characters).alias("text"), F.xxhash64(id_col).alias("order"))
     first = texts * CHECKED if checked else texts * CHECKED // (CHECKED - 1)
-    chosen = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))).where(F.col("n") <= first)
-    return chosen.where((F.col("n") % CHECKED == 0) == F.lit(checked)).sort("lang", "n").collect()
+    rows = docs.where(F.length(text_col) > 0).select(
+        F.col(lang_col).alias("lang"), F.substring(text_col, 1, characters).alias("text"), F.xxhash64(id_col).alias("order"))
+    found: dict[str, list[Row]] = {}
+    for row in sorted(hashed_sample(rows, first, F.col("order"), "lang").collect(), key=lambda r: (r["lang"], r["order"], r["text"])):
+        found.setdefault(row["lang"], []).append(row)
+    return [r for rows in found.values() for n, r in enumerate(rows[:first], 1) if (n % CHECKED == 0) == checked]
 
 
 def learn_dictionaries(docs: DataFrame, texts: int = 200, characters: int = 400, text_col: str = "text",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from dealflow.llm.labels import held_out
+from dealflow.llm.sampling import hashed_sample
 
 # Classes of UTF-8 bytes: lower-case and non-ASCII letters, upper case, digits,
 # white space, ends of sentences and clauses, quotes and brackets, other signs.
@@ -91,17 +92,17 @@ def _features(texts: pa.Array) -> pa.Array:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> QualityModel | None:
-    """Learn from up to ``sample`` documents labelled 1 and as many without a
+    """Learn from about ``sample`` documents labelled 1 and as many without a
     label, chosen by a hash of their id. The labels also give the prior: the
-    share of 1 among them. None if either kind is missing."""
+    share of 1 among them. A document with several labels counts once as each.
+    None if either kind is missing."""
     known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
     good, all_ = known.agg(F.count_if(F.col("quality") == 1), F.count("*")).first()
-    marked = docs.select("doc_id").join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    # The chosen ids are at most twice the sample, so they can be broadcast.
-    kinds = [marked.where(F.col("quality") == 1), marked.where(F.col("quality").isNull())]
-    kinds = [kind.select("doc_id", F.lit(i).alias("kind")).sort(order).limit(sample) for i, kind in enumerate(kinds)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(kinds[0].union(kinds[1])), "doc_id").select("kind", _features("text").alias("x"))
+    kind = F.when(F.col("quality").isNull(), 1).when(F.col("quality") == 1, 0)
+    marked = docs.select("doc_id").join(known, "doc_id", "left").select("doc_id", kind.alias("kind")).distinct()
+    # Little more than twice the sample, so it can be broadcast.
+    chosen = hashed_sample(marked, sample, F.xxhash64("doc_id"), "kind")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("kind", _features("text").alias("x"))
     found = rows.toArrow()
     kind, x = np.asarray(found["kind"]), np.array(found["x"].to_pylist())
     if not (kind == 0).any() or not (kind == 1).any():
