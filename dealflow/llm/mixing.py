@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealflow.session import work_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 # Shards and sorting bins grow in number with the words, so that each fits a task.
 SHARD_WORDS = 1 << 27
@@ -65,12 +67,18 @@ def deal_blocks(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
     return out
 
 
-def source_targets(docs: DataFrame, weights: Sequence[float], source_col: str = "source", text_col: str = "text") -> DataFrame:
+def _words(text_col: str, words_col: str | None) -> Column:
+    return word_count(text_col) if words_col is None else F.col(words_col)
+
+
+def source_targets(docs: DataFrame, weights: Sequence[float], source_col: str = "source", text_col: str = "text",
+                   words_col: str | None = None) -> DataFrame:
     """One row per source, numbered in code point order with null last:
     ``source``, ``number``, ``source_size`` in words and ``target``. The
     weights repeat over the sources. Sources are a catalogue that fits the
-    driver; documents aren't collected."""
-    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(word_count(text_col)).alias("size")).collect()
+    driver; documents aren't collected. ``words_col`` names a column that has
+    the words' number already."""
+    sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(_words(text_col, words_col)).alias("size")).collect()
     sizes.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = mix_targets([r["size"] for r in sizes], [weights[i % len(weights)] for i in range(len(sizes))])
     rows = [(r["source"], i, r["size"], float(t)) for i, (r, t) in enumerate(zip(sizes, targets))]
@@ -78,13 +86,14 @@ def source_targets(docs: DataFrame, weights: Sequence[float], source_col: str =
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None, blocks_per_shard: int = 256, seed: int = 7,
-                id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+                source_col: str = "source", text_col: str = "text", words_col: str | None = None) -> DataFrame:
     """The mix: whole documents, repeated as often as they are taken, with
     their ``words`` and ``shard``. Rows come clustered by shard in a random order.
 
     By default there are 64 shards, or more so that none has over
     ``SHARD_WORDS`` words. A source's words end within half a document of its target. Documents come
-    once before any comes twice. The same input and seed give the same mix.
+    once before any comes twice. The same input and seed give the same mix: a
+    hash of all columns orders the documents, so ids may repeat or be missing.
     Null texts have no words and may be taken or not; columns named words or
     shard are replaced. An empty table gives an empty mix."""
     sources = targets.sort("number").collect()
@@ -106,9 +115,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
     known = targets.select(F.col("source").alias("_name"), F.col("number").alias("_source"),
                            F.col("source_size").alias("_whole"), F.col("target").alias("_target"))
     rows = (
-        docs.join(F.broadcast(known), F.col(source_col).eqNullSafe(F.col("_name"))).drop("_name", "words", "shard")
-        .withColumn("words", word_count(text_col))
-        .withColumn("_order", F.xxhash64(F.col(id_col), F.lit(seed)))
+        docs.withColumn("_order", F.xxhash64(*docs.columns, F.lit(seed))).withColumn("_words", _words(text_col, words_col))
+        .join(F.broadcast(known), F.col(source_col).eqNullSafe(F.col("_name"))).drop("_name", "words", "shard")
+        .withColumnRenamed("_words", "words")
         .withColumn("_bin", F.shiftrightunsigned("_order", 64 - bin_bits))
     )
     # Words before a document in its source's order: those of lower bins, by a
@@ -116,7 +125,7 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
     bins = rows.groupBy("_source", "_bin").agg(F.sum("words").alias("_held"))
     lower = Window.partitionBy("_source").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = bins.select("_source", "_bin", F.coalesce(F.sum("_held").over(lower), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("_source", "_bin").orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_source", "_bin").orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("_upto", F.sum("words").over(inside)).join(bins, ["_source", "_bin"])
     middle = F.col("_before") + F.col("_upto") - F.col("words") / 2
     # As many rounds as the target holds the source.
@@ -132,11 +141,16 @@ def mix_sources(docs: DataFrame, targets: DataFrame, shards: int | None = None,
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources, weighted 5, 2 and 1 in turn, takes of every
-    document."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    targets = source_targets(docs, weights=(5, 2, 1))
-    taken = mix_sources(docs, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    known = docs.select("doc_id", "source", word_count("text").alias("size")).alias("d").join(
-        F.broadcast(targets).alias("t"), F.expr("d.source <=> t.source"))
-    return known.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    document, and the shards that take it, one for each time."""
+    folder = work_folder(spark, "source-mix")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    # Words are counted once; the mix of ids needs no texts.
+    docs.select("doc_id", "source", word_count("text").alias("size")).write.parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
+    targets = source_targets(sizes, weights=(5, 2, 1), words_col="size")
+    taken = mix_sources(sizes, targets, words_col="size").groupBy("doc_id").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
+    known = sizes.alias("d").join(F.broadcast(targets).alias("t"), F.expr("d.source <=> t.source"))
+    return known.join(taken.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))

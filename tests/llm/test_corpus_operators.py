@@ -4,6 +4,8 @@ All texts here are made up for the tests."""
 
 from __future__ import annotations
 
+import math
+import re
 
 import duckdb
 import numpy as np
@@ -167,6 +169,33 @@ def test_mix_repeats_a_source_as_often_as_its_target_asks(spark):
     assert sorted(map(tuple, taken)) == [("a", pytest.approx(300, abs=2)), ("b", pytest.approx(60, abs=2))]
 
 
+def test_source_mix_follows_targets_and_draws(spark, sf001):
+    """Words near each source's target, no document more than twice, shards of
+    each source as the splitting tree dealt them, and the same in a second run."""
+    found = mixing.source_mix(spark, sf001).collect()
+    assert sorted(map(str, found)) == sorted(map(str, mixing.source_mix(spark, sf001).collect()))
+    documents = {r.doc_id: r for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    words = {i: len(re.findall(mixing.WORD, r.text or "")) for i, r in documents.items()}
+    assert {r.doc_id: r.size for r in found} == words
+    sources = sorted({r.source for r in documents.values()}, key=lambda s: (s is None, s or ""))
+    sizes = [sum(words[i] for i, r in documents.items() if r.source == s) for s in sources]
+    targets = mixing.mix_targets(sizes, [(5, 2, 1)[i % 3] for i in range(len(sizes))])
+    block = max(1, round(sum(targets) / (64 * 256)))
+    dealt = mixing.deal_blocks([math.ceil(t / block) for t in targets], 64, seed=7)
+    for number, (source, size, target) in enumerate(zip(sources, sizes, targets)):
+        own = [r for r in found if documents[r.doc_id].source == source]
+        longest = max(r.size for r in own)
+        assert {(r.source_size, r.target) for r in own} == {(size, target)}
+        assert abs(sum(r.taken for r in own) - target) <= longest
+        assert all(r.taken == len(r.shards) * r.size <= 2 * r.size for r in own)
+        # Documents are whole, so a shard's edges may move by one.
+        held = np.zeros(64)
+        for r in own:
+            for shard in r.shards:
+                held[shard] += r.size
+        assert (abs(held.cumsum() - dealt[:, number].cumsum() * block) <= longest + block).all()
+
+
 def test_language_and_quality_held_out(spark, data_dir, docs, none):
     root = str(data_dir / "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
