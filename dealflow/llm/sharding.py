@@ -4,9 +4,10 @@ Rows are ordered by their text's hash and then their id, so equal texts lie
 side by side. The shards' boundaries in that order are found by counting: each
 round counts the exact bytes and rows below some candidate keys in all
 partitions, and puts the next candidates where a boundary must lie, until each
-is close enough to its place. The counting reads a narrow table of keys and
+is close enough to its place. A boundary amid equal texts then moves beside
+them, unless they are too many. The counting reads a narrow table of keys and
 sizes; the documents themselves are exchanged once, when all boundaries are
-known. A group of equal texts is cut only where no boundary beside it would do.
+known.
 """
 
 from __future__ import annotations
@@ -98,15 +99,43 @@ def find_splitters(keys: DataFrame, total: int, parts: int, tolerance: int, prob
     return [found[i] for i in sorted(found)]
 
 
+def _around_groups(keys: DataFrame, splitters: list[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """The boundaries, moved to the nearer edge of the group of equal hashes that
+    they cut, unless that group has over ``most`` bytes."""
+    def parts(key: int) -> tuple[int, int]:
+        return (key >> 64) - (1 << 63), (key & (1 << 64) - 1) - (1 << 63)
+
+    # As many rows as there are boundaries.
+    cuts = keys.sparkSession.createDataFrame([(key.to_bytes(17, "big"), *parts(key)) for key, _ in splitters if key < KEY_END],
+                                             "key binary, h bigint, cut_id bigint")
+    below = F.coalesce("id", F.lit(-(1 << 63))) < F.col("cut_id")
+    held = keys.join(F.broadcast(cuts), "h").groupBy("key").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("rows"),
+        F.sum(F.when(below, F.col("size")).otherwise(0)).alias("bytes_below"), F.count_if(below).alias("rows_below"))
+    groups = {int.from_bytes(r["key"], "big"): r for r in held.collect()}
+    moved = []
+    for key, rows in splitters:
+        group = groups.get(key)
+        if group and group["bytes"] <= most:
+            up = 2 * group["bytes_below"] > group["bytes"]
+            key = ((key >> 64) + up) << 64
+            rows += (group["rows"] if up else 0) - group["rows_below"]
+        moved.append((key, rows))
+    return moved
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", overhead: int = 8,
-                   tolerance: float = 0.01, piece_bytes: int = 1 << 30) -> DataFrame:
+                   tolerance: float = 0.01, group_share: float = 0.1, piece_bytes: int = 1 << 30) -> DataFrame:
     """The documents with ``size`` (UTF-8 bytes plus ``overhead``), ``shard``
     from 0 and ``slot``, the row's place in its shard from 0.
 
     Each boundary lies within ``tolerance`` of a shard's size from its place,
-    or at the nearest row if rows are larger than that. Shards of over
+    or at the nearest row if rows are larger than that. Equal texts stay in one
+    shard, for which a boundary may move by half their bytes, unless they fill
+    over ``group_share`` of a shard. Shards of over
     ``piece_bytes`` are sorted in several tasks. A null text has no bytes.
-    Rows that repeat both text and id are never separated. Columns named size,
+    Rows that repeat both text and id are never separated; a missing id comes
+    first among equal texts. Columns named size,
     shard or slot are replaced; an empty table gives an empty result."""
     ensure_checkpoint_dir(docs.sparkSession)
     hashed, size = F.xxhash64(text_col), (F.coalesce(F.octet_length(text_col), F.lit(0)) + overhead).cast("bigint")
@@ -114,6 +143,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     total = keys.agg(F.sum("size")).first()[0] or 0
     pieces = max(1, -(-total // (shards * piece_bytes)))
     splitters = find_splitters(keys, total, shards * pieces, int(tolerance * total / shards)) if total else []
+    splitters = _around_groups(keys, splitters, int(group_share * total / shards)) if splitters else []
     edges = _as_keys([key for key, _ in splitters])
     rows_below = np.array([0, *(rows for _, rows in splitters)], np.int64)
     # A piece's first slot: the rows between its shard's start and its own.

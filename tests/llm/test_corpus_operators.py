@@ -4,14 +4,18 @@ All texts here are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+import zlib
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 
 from dealflow.llm import byte_bpe, exact_dedup, language, licenses, mixing, quality, sharding, simhash, token_store, top_k
 from dealflow.llm.vocabularies import tokenizer_file
@@ -112,6 +116,64 @@ def test_shards_split_a_hot_text_evenly(spark):
     assert len(sizes) == 10 and max(sizes) < 1.03 * sum(sizes) / 10
 
 
+def test_document_shards(spark, sf001):
+    """Equal texts together, slots without gaps, sizes near equal."""
+    texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    found = sharding.document_shards(spark, sf001).collect()
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in texts.items()}
+    place, slots, sizes = {}, {}, Counter()
+    for r in found:
+        place.setdefault(texts[r.doc_id], set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+        sizes[r.shard] += r.size
+    assert all(len(shards) == 1 for shards in place.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and sorted(slots) == list(range(24))
+    even = sum(sizes.values()) / 24
+    assert all(abs(size - even) <= 0.12 * even + max(map(len, texts.values())) for size in sizes.values())
+
+
+def test_near_duplicate_groups(spark, odd):
+    """Fingerprints bit by bit, and groups by all pairs."""
+    texts = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
+    prints = {}
+    for text in {t for _, t in texts}:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        prints[text] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    values = np.array(sorted(set(prints.values())), np.uint64)
+    near = np.bitwise_count(values[:, None] ^ values) <= 3
+    smallest = {v: min(i for i, t in texts if prints[t] == v) for v in values.tolist()}
+    label = np.array([smallest[v] for v in values.tolist()])
+    while (lower := np.where(near, label, label.max()).min(axis=1)).tolist() != label.tolist():
+        label = lower
+    group = dict(zip(values.tolist(), label.tolist()))
+    want = Counter((i, f"{prints[t]:016x}", group[prints[t]]) for i, t in texts)
+    assert Counter(map(tuple, simhash.near_duplicate_groups(spark, odd).collect())) == want
+
+
+def test_token_reports_equal_the_libraries(spark, odd):
+    from tokenizers import Tokenizer
+
+    texts = sorted(((r.doc_id, r.text or "") for r in spark.read.parquet(f"{odd}/documents.parquet").collect()))
+    encode, at, want = Tokenizer.from_buffer(tokenizer_file("word_bpe_49k.json")).encode, 0, []
+    for doc_id, text in texts:
+        ids = np.array([*encode(text, add_special_tokens=False).ids, 1], "<u4")
+        want.append((doc_id, len(ids), zlib.crc32(ids.tobytes())))
+        at += len(ids)
+    found = token_store.document_tokens(spark, odd).sort("start").collect()
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter(want)
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found]).tolist()][:-1]
+
+    ranks = byte_bpe.load_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken")).ranks
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    want = Counter()
+    for doc_id, text in texts:
+        ids = np.array(library.encode_ordinary(text), "<u4")
+        want[doc_id, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()] += 1
+    assert Counter(map(tuple, byte_bpe.document_token_digests(spark, odd).collect())) == want
+
+
 def test_byte_bpe_round_trip(docs, none):
     lines = tokenizer_file("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.load_vocabulary(lines).ranks, special_tokens={})
