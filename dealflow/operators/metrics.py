@@ -171,6 +171,19 @@ def modality_deal_counts(reports: DataFrame, keys=("partner_a", "partner_b", "de
             .select("modality", F.coalesce(F.col("deals"), F.lit(0)).cast("bigint").alias("deals")))
 
 
+def chart_counts(deals: DataFrame) -> DataFrame:
+    """Deals under every label of the dashboard's charts in one table: ``chart``
+    (month, type, modality or organization), ``label`` and ``deals``. Labels are
+    compared exactly; blank ones don't count, but a modality's flag may be a space."""
+    def label(chart: str, value: Column) -> Column:
+        return F.struct(F.lit(chart).alias("chart"), F.nullif(value, F.lit("")).alias("label"))
+
+    labels = [label("month", month_of().cast("string")), label("type", F.col("deal_type")), label("organization", F.col("partner_a"))]
+    labels += [label("modality", F.when(F.length(modality_column(m)) > 0, m)) for m in MODALITIES]
+    return deals.select(F.explode(F.array(*labels)).alias("l")).where("l.label IS NOT NULL").groupBy("l.chart", "l.label").agg(
+        F.count("*").alias("deals"))
+
+
 def organization_activity(deals: DataFrame) -> DataFrame:
     """Per organisation named in deals: deals led, deals as partner, first and
     last deal day over both roles. Each deal is expanded into its two roles and

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import work_folder
 from dealflow.sources.tables import CHANGES, REPORTS, read_table
-from dealflow.streaming import jobs
+from dealflow.streaming import counts, jobs
 
 
 def stream_reports_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +38,12 @@ def stream_top_organizations(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "stream-top")
     jobs.top_organizations_stream(jobs.table_stream(spark, root, REPORTS), f"{out}/result", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/result")
+
+
+def deal_counts_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of deals for all charts, kept current while the change feed
+    streams in."""
+    out = work_folder(spark, "stream-counts")
+    counts.deal_counts_stream(spark, read_table(spark, root, REPORTS), jobs.table_stream(spark, root, CHANGES),
+                              f"{out}/counts", f"{out}/checkpoint")
+    return counts.deal_counts(spark, f"{out}/counts")

@@ -14,9 +14,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def new_folder(table: str) -> str:
-    """A folder of ``table`` that no reader sees until it is published."""
-    return f"{table.rstrip('/')}/{uuid.uuid4().hex}"
+def new_folder(table: str, batch: int | None = None) -> str:
+    """A folder of ``table`` that no reader sees until it is published. That of a
+    stream's micro-batch begins with its number."""
+    name = uuid.uuid4().hex
+    return f"{table.rstrip('/')}/{name if batch is None else f'{batch:012d}-{name}'}"
+
+
+def before_batch(folders: list[str], batch: int) -> list[str]:
+    """The folders of earlier micro-batches, one for each, in their order. A batch
+    that ran again after a stop has several; the last one counts."""
+    numbered = {int(f.rsplit("/", 1)[1].split("-")[0]): f for f in folders}
+    return [numbered[n] for n in sorted(numbered) if n < batch]
 
 
 def publish(spark: SparkSession, folder: str) -> None:
