@@ -325,3 +325,30 @@ def test_license_families(spark):
     for row in licenses.find_licenses(frame, model).collect():
         found.setdefault(row.doc_id, set()).add(row.family)
     assert [sorted(found.get(i, [])) for i in range(len(wanted))] == list(wanted.values())
+
+
+def test_license_wordings_that_are_no_templates(spark, sf001):
+    """Notices and ordinary sentences, made up for the test, that the model
+    doesn't learn from."""
+    lines = [r.text.split("\n")[0][:500] for r in spark.read.parquet(f"{sf001}/documents.parquet").where("text != ''").limit(300).collect()]
+    model = licenses.learn_licenses(lines)
+    wanted = {
+        "This module is licensed under the terms of the MIT License.": ["mit"],
+        "The tables may be used as Licensed under the Apache License, Version 2.0, see the file.": ["apache-2.0"],
+        "Our maps are shared under the Quokka Community Licence.": ["unknown"],
+        "You are free to copy and redistribute the material under the Meadow licence.": ["unknown"],
+        "Under the new rules anglers need a fishing license.": [], "They put the old photos into the public domain debate.": [],
+        "The bank holds a license under the terms of the treaty.": [], "Her pilot's license expired in the spring.": [],
+    }
+    frame = spark.createDataFrame(list(enumerate(wanted)), "doc_id bigint, text string")
+    found = {}
+    for row in licenses.find_licenses(frame, model).collect():
+        found.setdefault(row.doc_id, []).append(row.family)
+    assert [found.get(i, []) for i in range(len(wanted))] == list(wanted.values())
+
+
+def test_license_scores():
+    model = licenses.learn_licenses(["An ordinary paragraph about the weather."])
+    assert model.places("no known words here".split()) is None
+    added = model.places("released under the mit license".split())
+    assert model.families[model.chances(added)[0].argmax()] == "mit"
