@@ -5,8 +5,8 @@ its reports, or end it. So each micro-batch takes back what the deals it touches
 counted for before and adds what they count for now. Other deals are neither
 merged nor counted again.
 
-The job's folder holds the starting sheet, the changes of each batch, the counts
-after each batch, and the changes of unknown kind. Each batch writes new folders
+The job's folder holds the starting sheet, the changes of each batch, the reports
+of the deals it touches, the counts after it, and the changes of unknown kind. Each batch writes new folders
 and lists them when they are complete. A batch that a stop cut short runs again
 from the counts before it, so nothing is lost or counted twice.
 """
@@ -33,10 +33,6 @@ def _store(rows: DataFrame, table: str, batch: int) -> None:
     publish(rows.sparkSession, folder)
 
 
-def _counts(reports: DataFrame) -> DataFrame:
-    return chart_counts(consolidate(reports, merge_links=False, columns=COUNTED))
-
-
 def count_changes(spark: SparkSession, target: str, batch: DataFrame, number: int) -> None:
     """Apply one micro-batch of changes to the counts in ``target``."""
     _store(chg.quarantined_changes(batch), f"{target}/quarantine", number)
@@ -49,12 +45,15 @@ def count_changes(spark: SparkSession, target: str, batch: DataFrame, number: in
     def state(changes: DataFrame) -> DataFrame:
         return dated(prepare_reports(chg.apply_changes(start, chg.latest_changes(changes)).drop("changed_at")))
 
-    before, after = state(old), state(old.union(new))
+    states = state(old).withColumn("now", F.lit(False)).union(state(old.union(new)).withColumn("now", F.lit(True)))
     edited = new.select("report_id").distinct()
-    touched = before.join(edited, "report_id", "left_semi").select(*DEAL_KEY).union(
-        after.join(edited, "report_id", "left_semi").select(*DEAL_KEY)).distinct()
+    touched = states.join(edited, "report_id", "left_semi").select(*DEAL_KEY).distinct()
+    _store(states.join(touched, DEAL_KEY, "left_semi").select(*states.columns), f"{target}/touched", number)
+    reports = spark.read.parquet(before_batch(published(spark, f"{target}/touched"), number + 1)[-1])
+    # Few reports are left here, so they are consolidated with all their columns.
+    deals = consolidate(reports, keys=["now", *DEAL_KEY], merge_links=False)
+    gone, come = chart_counts(deals.where("NOT now")), chart_counts(deals.where("now"))
     counts = spark.read.parquet(before_batch(published(spark, f"{target}/counts"), number + 1)[-1])
-    gone, come = (_counts(reports.join(touched, DEAL_KEY, "left_semi").select(*reports.columns)) for reports in (before, after))
     total = counts.union(come).union(gone.withColumn("deals", -F.col("deals"))).groupBy("chart", "label").agg(F.sum("deals").alias("deals"))
     # Counts of batch n are the starting point of batch n + 1.
     _store(total.where("deals != 0"), f"{target}/counts", number + 1)
@@ -68,7 +67,8 @@ def deal_counts_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame
         start = new_folder(f"{target}/start")
         chg.latest_report_versions(sheet).write.parquet(start)
         publish(spark, start)
-        _store(_counts(dated(prepare_reports(spark.read.parquet(start)))), f"{target}/counts", 0)
+        deals = consolidate(dated(prepare_reports(spark.read.parquet(start))), merge_links=False, columns=COUNTED)
+        _store(chart_counts(deals), f"{target}/counts", 0)
     writer = changes.writeStream.foreachBatch(lambda batch, number: count_changes(spark, target, batch, number))
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
