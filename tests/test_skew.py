@@ -24,7 +24,7 @@ def test_hot_deal_key(spark, sf001, scratch):
     df = spark.createDataFrame(raw, schema=spark.read.parquet(f"{sf001}/deal_reports.parquet").schema)
     deals = consolidate(dated(prepare_reports(df.repartition(8))))
     plan = deals._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan and "partial_collect_set" in plan
+    assert "partial_min" in plan and "partial_collect_set" in plan
 
     want = brute.consolidate(brute.dated(brute.prepare(raw)))
     cols = deals.columns
