@@ -8,15 +8,15 @@ Links are found by the pigeonhole principle: of ``blocks`` blocks of bits, two
 such fingerprints agree on all but ``distance`` of them, so they share the
 bits of at least one choice of ``blocks - distance`` blocks. The fingerprints
 are joined on each choice and the bit distance is checked. Where very many
-fingerprints agree on a choice (variants of one page), listing pairs would
-grow with their square. Those fingerprints are linked through the values
-between them instead: two fingerprints at most 3 bits apart have a value
-within 1 bit of one and 2 bits of the other. Both ways find every link that
-matters; the second has a fixed cost for each fingerprint.
+fingerprints agree on a choice (variants of one page), the bits that the
+choice leaves open are cut into blocks in turn, as often as it takes: near
+fingerprints share a choice of those as well, so no link is lost, and pairs are
+only compared in small groups.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -59,47 +59,45 @@ def simhash(text, shingle_words: int = 3):
     return fingerprints(text)
 
 
-def _block_masks(distance: int, blocks: int) -> list[int]:
-    """A mask for each choice of the blocks that two near fingerprints share."""
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    masks = [sum(choice) for choice in combinations(parts, blocks - distance)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def _split(groups: DataFrame, width: int, distance: int, blocks: int) -> tuple[DataFrame, int]:
+    """Deals each fingerprint ``f`` of a group ``key`` out to one smaller group
+    for every choice of blocks that a near fingerprint may share with it.
+    ``open`` holds the ``width`` bits on which a group may still differ; the
+    second result is their number afterwards. Groups are named by a hash: were
+    two to get one name, only more pairs would be compared."""
+    edges = [width * i // blocks for i in range(blocks + 1)]
+    sizes = [hi - lo for lo, hi in zip(edges, edges[1:])]
+    options, widest = [], 0
+    for choice, apart in enumerate(combinations(range(blocks), distance)):
+        shared, still_open, filled = F.col("open"), F.lit(0).cast("bigint"), 0
+        for i in apart:
+            block = F.shiftrightunsigned("open", edges[i]).bitwiseAND(F.lit((1 << sizes[i]) - 1))
+            shared = shared.bitwiseXOR(F.shiftleft(block, edges[i]))
+            still_open = still_open.bitwiseOR(F.shiftleft(block, filled))
+            filled += sizes[i]
+        options.append(F.struct(F.xxhash64("key", F.lit(choice), shared).alias("key"), still_open.alias("open")))
+        widest = max(widest, filled)
+    return groups.select("f", F.explode(F.array(*options)).alias("part")).select("f", "part.*"), widest
 
 
 def near_links(fingerprints: DataFrame, distance: int = 3, blocks: int = 6, crowd: int = 500) -> DataFrame:
-    """Links ``a``, ``b`` between distinct fingerprints (one column ``f``) that
-    connect whatever fingerprints at most ``distance`` bits apart connect.
-    ``crowd``: how many fingerprints may share a block before they are linked
-    through the values between them."""
-    keys = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("f").bitwiseAND(F.lit(m)).alias("bits"))
-                     for i, m in enumerate(_block_masks(distance, blocks))])
-    blocked = fingerprints.select("f", F.explode(keys).alias("k")).select("f", "k.choice", "k.bits")
-    shared = blocked.groupBy("choice", "bits").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    blocked = blocked.join(shared, ["choice", "bits"]).checkpoint()
-
-    few = blocked.where(F.col("n") <= crowd)
+    """All links ``a`` < ``b`` between distinct fingerprints (one column ``f``)
+    that are at most ``distance`` bits apart. ``blocks`` must be greater than
+    ``distance``. Groups of over ``crowd`` fingerprints are split further before
+    pairs are compared."""
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    pairs = few.withColumnRenamed("f", "a").join(few.withColumnRenamed("f", "b"), ["choice", "bits"]).where(
-        (F.col("a") < F.col("b")) & near).select("a", "b")
-    crowded = blocked.where(F.col("n") > crowd).select("f").distinct()
-    return pairs.union(_links_by_midpoint(crowded, distance).where(near)).distinct()
-
-
-def _links_by_midpoint(fingerprints: DataFrame, distance: int) -> DataFrame:
-    """Links every fingerprint near a value to the smallest one that is nearer
-    to it, for every value up to half the distance away. A value has no more
-    neighbours than there are ways to flip so few bits, so groups are small."""
-    near, far = distance // 2, distance - distance // 2
-    steps = fingerprints.select("f", F.col("f").alias("mid"), F.lit(-1).alias("bit"), F.lit(0).alias("flips"))
-    reached = steps
-    for flips in range(1, far + 1):
-        steps = steps.withColumn("next", F.explode(F.sequence(F.col("bit") + 1, F.lit(BITS)))).where(f"next < {BITS}").select(
-            "f", F.expr("mid ^ shiftleft(1L, next)").alias("mid"), F.col("next").alias("bit"), F.lit(flips).alias("flips"))
-        reached = reached.union(steps)
-    met = reached.groupBy("mid").agg(
-        F.min(F.when(F.col("flips") <= near, F.col("f"))).alias("a"), F.collect_set("f").alias("all"))
-    return met.where(F.col("a").isNotNull() & (F.size("all") > 1)).select("a", F.explode("all").alias("b")).where("a != b")
+    groups, width, found = fingerprints.select("f", F.lit(0).cast("bigint").alias("key"), F.col("f").alias("open")), BITS, []
+    while True:
+        groups, width = _split(groups, width, distance, blocks)
+        sizes = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        groups = groups.join(sizes, "key").checkpoint()
+        # Fingerprints that differ in so few bits are all near, and few.
+        small = groups if width <= distance else groups.where(F.col("n") <= crowd)
+        found.append(small.select("key", F.col("f").alias("a")).join(small.select("key", F.col("f").alias("b")), "key")
+                     .where((F.col("a") < F.col("b")) & near).select("a", "b"))
+        groups = groups.where(F.col("n") > crowd)
+        if width <= distance or groups.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, distance: int, blocks: int) -> DataFrame:

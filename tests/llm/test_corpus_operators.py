@@ -92,6 +92,18 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {v: groups.get(v, v) for v in values} == label
 
 
+def test_near_links_of_a_dense_crowd(spark):
+    """Every link, and no other, whatever the size of groups that is allowed."""
+    centre, single = 0x9234_5678_9ABC_DEF1, [1 << b for b in range(64)]
+    values = np.array(sorted({centre, *(centre ^ a ^ b for a in single[::3] for b in single)}), np.uint64)
+    rows, columns = np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 3)
+    signed = values.astype(np.int64)
+    want = {(a, b) for a, b in zip(signed[rows].tolist(), signed[columns].tolist()) if a < b}
+    frame = spark.createDataFrame([(v,) for v in signed.tolist()], "f bigint")
+    for crowd in (500, 30):
+        assert set(map(tuple, simhash.near_links(frame, crowd=crowd).collect())) == want
+
+
 def test_near_duplicates_of_odd_rows(docs, none):
     found = simhash.near_duplicates(docs).collect()
     assert len(found) == len(ROWS)
