@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import work_folder
 from dealflow.sources.tables import CHANGES, REPORTS, read_table
+from dealflow.sources.versions import last_batch
 from dealflow.streaming import counts, jobs
 
 
@@ -29,7 +30,7 @@ def stream_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Deals per month kept up to date while sheet rows stream in."""
     out = work_folder(spark, "stream-monthly")
     jobs.monthly_volume_stream(jobs.table_stream(spark, root, REPORTS), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return last_batch(spark, f"{out}/result")
 
 
 def stream_top_organizations(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,7 @@ def stream_top_organizations(spark: SparkSession, root: str) -> DataFrame:
     stream in."""
     out = work_folder(spark, "stream-top")
     jobs.top_organizations_stream(jobs.table_stream(spark, root, REPORTS), f"{out}/result", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/result")
+    return last_batch(spark, f"{out}/result")
 
 
 def deal_counts_from_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,13 @@ def before_batch(folders: list[str], batch: int) -> list[str]:
     return [numbered[n] for n in sorted(numbered) if n < batch]
 
 
+def write_batch(rows: DataFrame, table: str, batch: int) -> None:
+    """Write the rows of a stream's micro-batch to a new folder and list it."""
+    folder = new_folder(table, batch)
+    rows.write.parquet(folder)
+    publish(rows.sparkSession, folder)
+
+
 def publish(spark: SparkSession, folder: str) -> None:
     """List a folder from ``new_folder`` once its data is written."""
     table, name = folder.rsplit("/", 1)
@@ -42,3 +49,8 @@ def published(spark: SparkSession, table: str) -> list[str]:
     except AnalysisException:
         return []
     return [f"{table.rstrip('/')}/{r['folder']}" for r in rows.sort("at").collect()]
+
+
+def last_batch(spark: SparkSession, table: str) -> DataFrame:
+    """What the last complete micro-batch wrote."""
+    return spark.read.parquet(before_batch(published(spark, table), 1 << 62)[-1])

@@ -22,22 +22,16 @@ from dealflow.operators.consolidate import consolidate
 from dealflow.operators.filters import dated
 from dealflow.operators.metrics import chart_counts
 from dealflow.schema import DEAL_KEY, MODALITY_COLUMNS
-from dealflow.sources.versions import before_batch, new_folder, publish, published
+from dealflow.sources.versions import before_batch, last_batch, new_folder, publish, published, write_batch
 
 COUNTED = ["deal_type", *MODALITY_COLUMNS]
 
 
-def _store(rows: DataFrame, table: str, batch: int) -> None:
-    folder = new_folder(table, batch)
-    rows.write.parquet(folder)
-    publish(rows.sparkSession, folder)
-
-
 def count_changes(spark: SparkSession, target: str, batch: DataFrame, number: int) -> None:
     """Apply one micro-batch of changes to the counts in ``target``."""
-    _store(chg.quarantined_changes(batch), f"{target}/quarantine", number)
+    write_batch(chg.quarantined_changes(batch), f"{target}/quarantine", number)
     earlier = before_batch(published(spark, f"{target}/changes"), number)
-    _store(batch.where(chg.change_kind().isNotNull()), f"{target}/changes", number)
+    write_batch(batch.where(chg.change_kind().isNotNull()), f"{target}/changes", number)
     new = spark.read.parquet(before_batch(published(spark, f"{target}/changes"), number + 1)[-1])
     start = spark.read.parquet(published(spark, f"{target}/start")[-1])
     old = spark.read.schema(new.schema).parquet(*earlier) if earlier else new.limit(0)
@@ -48,7 +42,7 @@ def count_changes(spark: SparkSession, target: str, batch: DataFrame, number: in
     states = state(old).withColumn("now", F.lit(False)).union(state(old.union(new)).withColumn("now", F.lit(True)))
     edited = new.select("report_id").distinct()
     touched = states.join(edited, "report_id", "left_semi").select(*DEAL_KEY).distinct()
-    _store(states.join(touched, DEAL_KEY, "left_semi").select(*states.columns), f"{target}/touched", number)
+    write_batch(states.join(touched, DEAL_KEY, "left_semi").select(*states.columns), f"{target}/touched", number)
     reports = spark.read.parquet(before_batch(published(spark, f"{target}/touched"), number + 1)[-1])
     # Few reports are left here, so they are consolidated with all their columns.
     deals = consolidate(reports, keys=["now", *DEAL_KEY], merge_links=False)
@@ -56,7 +50,7 @@ def count_changes(spark: SparkSession, target: str, batch: DataFrame, number: in
     counts = spark.read.parquet(before_batch(published(spark, f"{target}/counts"), number + 1)[-1])
     total = counts.union(come).union(gone.withColumn("deals", -F.col("deals"))).groupBy("chart", "label").agg(F.sum("deals").alias("deals"))
     # Counts of batch n are the starting point of batch n + 1.
-    _store(total.where("deals != 0"), f"{target}/counts", number + 1)
+    write_batch(total.where("deals != 0"), f"{target}/counts", number + 1)
 
 
 def deal_counts_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame, target: str, checkpoint: str) -> None:
@@ -68,11 +62,11 @@ def deal_counts_stream(spark: SparkSession, sheet: DataFrame, changes: DataFrame
         chg.latest_report_versions(sheet).write.parquet(start)
         publish(spark, start)
         deals = consolidate(dated(prepare_reports(spark.read.parquet(start))), merge_links=False, columns=COUNTED)
-        _store(chart_counts(deals), f"{target}/counts", 0)
+        write_batch(chart_counts(deals), f"{target}/counts", 0)
     writer = changes.writeStream.foreachBatch(lambda batch, number: count_changes(spark, target, batch, number))
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def deal_counts(spark: SparkSession, target: str) -> DataFrame:
     """The counts after the last complete batch: ``chart``, ``label``, ``deals``."""
-    return spark.read.parquet(before_batch(published(spark, f"{target}/counts"), 1 << 62)[-1])
+    return last_batch(spark, f"{target}/counts")

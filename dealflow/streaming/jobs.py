@@ -11,7 +11,9 @@ where it stopped: no input row is lost or counted twice.
   to the table's log; the latest change of each report counts when it is read.
 * ``monthly_volume_stream`` / ``top_organizations_stream``: sheet rows ->
   deal counts. Deals are de-duplicated across the whole stream in the state
-  store (late rows included, so no watermark drops them), then counted.
+  store (late rows included, so no watermark drops them), then counted. Each
+  batch writes its complete counts to a new folder; ``versions.last_batch`` reads
+  the newest, so readers always find a whole result.
 
 State grows with the number of distinct deals; on a
 cluster use the RocksDB state store provider so state lives on local disk.
@@ -30,7 +32,7 @@ from dealflow.operators.views import top_ranked
 from dealflow.schema import DEAL_KEY
 from dealflow.sources.sinks import with_month
 from dealflow.sources.tables import table_path
-from dealflow.sources.versions import new_folder, publish, published
+from dealflow.sources.versions import new_folder, publish, published, write_batch
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,28 +106,25 @@ def _deals_of(raw: DataFrame) -> DataFrame:
 
 
 def monthly_volume_stream(raw: DataFrame, target: str, checkpoint: str):
-    """Keep deals per month at ``target`` up to date. ``target`` is this job's
-    own result table: each micro-batch replaces it with the complete counts."""
+    """Keep deals per month at ``target`` up to date."""
     counts = _deals_of(raw).groupBy("month").agg(F.count(F.lit(1)).alias("deals"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(batch, target, number)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
 def top_organizations_stream(raw: DataFrame, target: str, checkpoint: str, n: int = 10):
     """Keep the ``n`` lead organisations with the most deals at ``target`` up
-    to date. ``target`` is this job's own result table: each micro-batch
-    replaces it with the new ranking."""
+    to date."""
     counts = (_deals_of(raw).where(F.col("partner_a") != "")
               .groupBy(F.col("partner_a").alias("organization")).agg(F.count(F.lit(1)).alias("deals")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        top_ranked(batch, [F.col("deals").desc(), F.col("organization").asc()], n).write.mode(
-            "overwrite").parquet(target)
+    def store(batch: DataFrame, number: int) -> None:
+        write_batch(top_ranked(batch, [F.col("deals").desc(), F.col("organization").asc()], n), target, number)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _run(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from dealflow.operators.views import top_counts
 from dealflow.plans.landing import ingest_csv_exports, ingest_exports
 from dealflow.sources.sinks import current_snapshot, refresh_snapshot, with_month
 from dealflow.sources.tables import read_table
+from dealflow.sources.versions import last_batch, published
 from dealflow.streaming import jobs
 
 PARTS = 4
@@ -45,6 +46,7 @@ def test_snapshot_and_counts_survive_restart(spark, sf001, scratch):
         jobs.top_organizations_stream(jobs.read_stream(spark, incoming, 1), f"{scratch}/top", f"{scratch}/ck-t")
 
     run_all()
+    earlier = {folder: bag(spark.read.parquet(folder)) for folder in published(spark, f"{scratch}/monthly")}
     for part in range(2, PARTS):
         arrive(raw, incoming, part, "report_id")
     run_all()
@@ -55,9 +57,11 @@ def test_snapshot_and_counts_survive_restart(spark, sf001, scratch):
     assert bag(snap) == bag(with_month(prepare_reports(raw)))
 
     deals = consolidate(dated(prepare_reports(raw)))
-    assert bag(spark.read.parquet(f"{scratch}/monthly").select("month", "deals")) == bag(monthly_volume(deals))
+    assert bag(last_batch(spark, f"{scratch}/monthly").select("month", "deals")) == bag(monthly_volume(deals))
     want_top = top_counts(deals, "partner_a", 10).select("rank", "organization", "deals")
-    assert bag(spark.read.parquet(f"{scratch}/top").select("rank", "organization", "deals")) == bag(want_top)
+    assert bag(last_batch(spark, f"{scratch}/top").select("rank", "organization", "deals")) == bag(want_top)
+    # A reader of an earlier result still finds it whole.
+    assert earlier and all(bag(spark.read.parquet(folder)) == rows for folder, rows in earlier.items())
 
 
 def test_change_feed_survives_restart_and_late_changes(spark, sf001, scratch):
