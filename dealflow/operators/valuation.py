@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.functions import is_set_sql, ref, strip_ws_sql
@@ -54,8 +54,10 @@ def ranked_by_usd(deals: DataFrame, rates: DataFrame) -> DataFrame:
 def value_benchmarks(deals: DataFrame, rates: DataFrame) -> DataFrame:
     """Number and median of deal values and upfront payments in US dollars for
     each deal type, disease area and modality. A deal counts once in every
-    combination of its areas and modalities. Medians combine in the tasks that
-    read the deals, by distinct value."""
+    combination of its areas and modalities.
+
+    Deals are counted by distinct value first, and a median is found from the
+    running count, so that no group is ever held in memory."""
     labels = F.array_compact(F.array(*[F.when(F.expr(is_set_sql(ref(c))), F.lit(label))
                                        for c, label in MODALITY_BY_COLUMN.items()]))
     areas = F.expr(f"array_distinct(transform(split(diseases, ';'), x -> lower({strip_ws_sql('x')})))")
@@ -63,10 +65,28 @@ def value_benchmarks(deals: DataFrame, rates: DataFrame) -> DataFrame:
                         areas.alias("areas"), labels.alias("modalities")).where("deal_type != ''")
     rows = in_usd(in_usd(rows, rates, "deal_value", "value"), rates, "upfront", "first")
     rows = rows.where("value.usd_value IS NOT NULL OR first.usd_value IS NOT NULL")
-    cells = rows.withColumn("area", F.explode("areas")).where("area != ''").withColumn("modality", F.explode("modalities"))
-    return cells.groupBy("deal_type", "area", "modality").agg(
-        F.count("value.usd_value").alias("valued_deals"), F.median("value.usd_value").alias("median_value"),
-        F.count("first.usd_value").alias("upfront_deals"), F.median("first.usd_value").alias("median_upfront"))
+    # A plain explode makes Spark infer that its list isn't empty. For a list made from
+    # all modality columns it would spell out that condition in exponentially many ways.
+    cells = rows.withColumn("area", F.explode_outer("areas")).where("area != ''").withColumn(
+        "modality", F.explode_outer("modalities")).where("modality IS NOT NULL")
+    cell = ["deal_type", "area", "modality"]
+    amounts = cells.select(*cell, F.explode(F.create_map(F.lit("value"), F.col("value.usd_value"), F.lit("upfront"), F.col("first.usd_value")))
+                           .alias("kind", "usd")).where("usd IS NOT NULL")
+    group = Window.partitionBy(*cell, "kind")
+    placed = amounts.groupBy(*cell, "kind", "usd").agg(F.count("*").alias("n")).select(
+        "*", F.sum("n").over(group.orderBy("usd")).alias("upto"), F.sum("n").over(group).alias("all"))
+
+    def number(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0))
+
+    def median(kind: str) -> Column:
+        lower, upper = (F.min(F.when((F.col("kind") == kind) & reached, F.col("usd")))
+                        for reached in (2 * F.col("upto") >= F.col("all"), 2 * F.col("upto") > F.col("all")))
+        return lower / 2 + upper / 2
+
+    return placed.groupBy(*cell).agg(
+        number("value").alias("valued_deals"), median("value").alias("median_value"),
+        number("upfront").alias("upfront_deals"), median("upfront").alias("median_upfront"))
 
 
 # What ranked_by_usd finds for deals whose currency and amount are known (the view

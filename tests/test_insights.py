@@ -4,7 +4,7 @@ writes out are made up for it."""
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import median
 
 import duckdb
@@ -48,6 +48,23 @@ def test_benchmarks(spark):
         ("option", "skin", "ADC", 1, 1e7, 1, 1e6)]
 
 
+def test_benchmarks_of_consolidated_deals(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    names = list(valuation.MODALITY_BY_COLUMN)
+    deals = default_deals(spark, root, columns=["deal_value", "upfront", "deal_type", "diseases", *names], merge_links=False)
+    rates = spark.read.parquet(f"{root}/exchange_rates.parquet")
+    cells = defaultdict(lambda: ([], []))
+    for r in valuation.in_usd(valuation.in_usd(deals, rates, "deal_value", "value"), rates, "upfront", "first").collect():
+        for area in {x.strip().lower() for x in r.diseases.split(";")} - {""}:
+            for label in {valuation.MODALITY_BY_COLUMN[c] for c in names if r[c].strip()}:
+                for found, usd in zip(cells[r.deal_type.lower(), area, label], (r.value.usd_value, r.first.usd_value)):
+                    found.extend([usd] * (usd is not None))
+    want = {(*cell, *(x for found in both for x in (len(found), median(found) if found else None)))
+            for cell, both in cells.items() if cell[0] and any(both)}
+    got = list(map(tuple, insights.deal_value_benchmarks(spark, root).collect()))
+    assert set(got) == want and len(got) == len(want)
+
+
 def test_centrality_solves_the_equations(spark, data_dir):
     root = str(data_dir / "sf0.001")
     found = {r.organization: r for r in insights.organization_centrality(spark, root).collect()}
