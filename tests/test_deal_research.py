@@ -7,11 +7,13 @@ import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 import brute
 from dealflow.functions.valuation import stated_value
+from dealflow.operators import word_index
 from dealflow.plans import insights
 
 
@@ -54,6 +56,27 @@ def test_ranked_search(spark, root, prepared):
     assert [r.relevance for r in got] == sorted((r.relevance for r in got), reverse=True)
 
 
+def test_word_index_grows_by_blocks(spark, scratch, monkeypatch):
+    """Reports made up for the test: more of them make more files, and a common
+    word more blocks, none of them larger."""
+    monkeypatch.setattr(word_index, "BLOCK_BITS", 3)
+    monkeypatch.setattr(word_index, "FILE_BITS", 4)
+    texts = [f"Gene gene{i} GENE, editing {'option ' * (i % 3)}" for i in range(200)] + ["", " - "]
+    rows = [(i, "a", "b", None, text, None, "Gene" if i % 2 else "") for i, text in enumerate(texts)]
+    reports = spark.createDataFrame(rows, "report_id long, partner_a string, partner_b string, deal_date date, title string, summary string, diseases string")
+    word_index.write_index(reports.coalesce(1), f"{scratch}/index")
+    postings = spark.read.parquet(f"{scratch}/index/postings")
+    ids = {r.row: r.report_id for r in spark.read.parquet(f"{scratch}/index/reports").collect()}
+    got = Counter({(r.word, ids[e.row], e.length): e.times for r in postings.collect() for e in r.entries})
+    want = Counter()
+    for i, a, b, _, text, _, area in rows:
+        words = re.findall(r"[^\W_]+", f"{text} {a} {b} {area}".lower())
+        want.update((w, i, len(words)) for w in words)
+    assert got == want
+    assert postings.where("reports > 8 OR reports != size(entries)").isEmpty()
+    assert len(list(Path(f"{scratch}/index/postings").glob("*.parquet"))) > 200 >> 5
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
